@@ -15,8 +15,8 @@ origin); every join and aggregate then works on ``(keys, id)``.
 Plan per round: the frontier (changed rows only) is joined to the edges on
 ``src`` with a shuffled hash join that builds on the frontier, so the edge
 table, cached hash-partitioned by ``src``, never moves; candidates are
-reduced per ``(keys, dst)`` with map-side partial aggregation; a full outer
-join merges them into the state.  The state is written to the checkpoint
+reduced per ``(keys, dst)`` with map-side partial aggregation and merged into
+the state by one aggregate over the union of state and offers.  The state is written to the checkpoint
 folder each round, and the number of changed rows is observed in that same
 write, so no extra pass is needed to decide whether to stop.
 """
@@ -100,16 +100,25 @@ def propagate(
             offers = table.df.join(frontier.hint("shuffle_hash"), "src").select(
                 *keys, F.col("dst").alias("id"), candidate(F.col("_v")).alias("_c")
             ).where(F.col("_c").isNotNull())
-            best_offer = offers.groupBy(*keys, "id").agg(agg("_c").alias("_c"))
-            merged = state.select(*keys, "id", "value").join(
-                best_offer, [*keys, "id"], "full_outer"
+            # Merge offers into the state with one aggregate over their
+            # union (offers are partially reduced before the shuffle), rather
+            # than a join that would shuffle both sides separately.
+            vtype = state.schema["value"].dataType
+            kept = state.select(
+                *keys, "id", F.col("value").alias("_old"), F.lit(None).cast(vtype).alias("_c")
+            )
+            offered = offers.select(
+                *keys, "id", F.lit(None).cast(vtype).alias("_old"), F.col("_c").cast(vtype)
+            )
+            merged = kept.unionByName(offered).groupBy(*keys, "id").agg(
+                agg("_old").alias("_old"), agg("_c").alias("_c")
             )
             gain = F.col("_c").isNotNull() & (
-                F.col("value").isNull() | improves(F.col("_c"), F.col("value"))
+                F.col("_old").isNull() | improves(F.col("_c"), F.col("_old"))
             )
             nxt = merged.select(
                 *keys, "id",
-                F.when(gain, F.col("_c")).otherwise(F.col("value")).alias("value"),
+                F.when(gain, F.col("_c")).otherwise(F.col("_old")).alias("value"),
                 gain.alias("changed"),
             )
             new_state, metrics = scratch.write(

@@ -34,6 +34,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..graph import Graph, GraphError
 from ..session import Scratch
@@ -51,7 +52,11 @@ def rank_edges(graph: Graph) -> DataFrame:
     so the weights leaving each source sum to 1.
     """
     g = graph.restricted()
-    pairs = g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
+    return _weights(g.edges.select("src", "dst"))
+
+
+def _weights(edges: DataFrame) -> DataFrame:
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
     outdeg = pairs.groupBy("src").agg(F.sum("copies").alias("outdeg"))
     return pairs.join(outdeg, "src").select(
         "src", "dst", (F.col("copies") / F.col("outdeg")).alias("w")
@@ -69,32 +74,67 @@ def edge_weights(graph: Graph) -> DataFrame:
     )
 
 
+_INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+
+
 class RankGraph:
     """The weighted edge table and vertex ids of a graph, ready for rounds.
 
     Building it costs the only full pass over the edges; every round after
-    that reads the compact ``W``.
+    that reads the compact ``W``.  Vertex ids that are not integers (text
+    ids, say) are replaced by dense 64-bit numbers once, through a written
+    index table, so that every round joins and aggregates on a ``bigint``
+    key; results are translated back at the end.  Joining the edges to the
+    index also drops edges with an end that is not a vertex.
     """
 
     def __init__(self, graph: Graph, scratch: Scratch, pad: bool = True):
         self.scratch = scratch
         ids = graph.vertex_ids()
-        w = rank_edges(graph).withColumn("pad", F.lit(False))
+        self.integral = isinstance(ids.schema["id"].dataType, _INTEGRAL)
+        if self.integral:
+            index = ids.select("id", F.col("id").cast("long").alias("vid"))
+        else:
+            index = ids.select("id", F.monotonically_increasing_id().alias("vid"))
+        # Written once, so the numbering is fixed for the whole job.
+        self.index, metrics = scratch.write(index, "index", [F.count(F.lit(1)).alias("n")])
+        self.n = int(metrics["n"])
+        self.ids = self.index.select(F.col("vid").alias("id"))
+        s = self.index.select(F.col("id").alias("src"), F.col("vid").alias("_s"))
+        d = self.index.select(F.col("id").alias("dst"), F.col("vid").alias("_d"))
+        edges = graph.edges.select("src", "dst").join(s, "src").join(d, "dst").select(
+            F.col("_s").alias("src"), F.col("_d").alias("dst")
+        )
+        w = _weights(edges).withColumn("pad", F.lit(False))
         if pad:
             w = w.unionByName(
-                ids.select(
+                self.ids.select(
                     F.col("id").alias("src"), F.col("id").alias("dst"),
                     F.lit(0.0).alias("w"), F.lit(True).alias("pad"),
                 )
             )
-        self.ids, metrics = scratch.write(ids, "ids", [F.count(F.lit(1)).alias("n")])
-        self.n = int(metrics["n"])
         stored, _ = scratch.write(w, "weights")
         parts = int(scratch.spark.conf.get("spark.sql.shuffle.partitions"))
         # Hash-partition W by src once and keep it; shuffled joins then only
         # move the rank table.
         self.w = stored.repartition(parts, "src").persist()
 
+    def external(self, df: DataFrame, columns: tuple[str, ...] = ("id",)) -> DataFrame:
+        """Translate internal vertex numbers in ``columns`` back to the ids."""
+        if self.integral:
+            return df.select(*[F.col(c).cast(self.index.schema["id"].dataType).alias(c)
+                               if c in columns else F.col(c) for c in df.columns])
+        out = df
+        for c in columns:
+            back = self.index.select(F.col("vid").alias(c), F.col("id").alias(f"_{c}"))
+            out = out.join(back, c).drop(c).withColumnRenamed(f"_{c}", c)
+        return out.select(*df.columns)
+
+    def internal(self, df: DataFrame, column: str = "id") -> DataFrame:
+        """Replace the ids in ``column`` by internal numbers (unknown ids drop)."""
+        to = self.index.select(F.col("id").alias(column), F.col("vid").alias("_vid"))
+        return df.join(to, column).drop(column).withColumnRenamed("_vid", column)
+
     def release(self) -> None:
         self.w.unpersist()
 
@@ -124,7 +164,7 @@ def advance(state: DataFrame, w: DataFrame, probs: dict[str, float],
 
 
 def run_rounds(rg: RankGraph, state: DataFrame, probs: dict[str, float], rounds: int,
-               every: int = 5, observe: list[Column] | None = None,
+               every: int = 10, observe: list[Column] | None = None,
                name: str = "ranks") -> tuple[DataFrame, dict]:
     """Run ``rounds`` rounds from ``state``; the result is materialized.
 
@@ -153,7 +193,7 @@ def _initial_state(rg: RankGraph, columns: list[str]) -> DataFrame:
 
 
 def pagerank_scores(graph: Graph, reset_prob: float = 0.1, max_iter: int = 35,
-                    scratch: Scratch | None = None, every: int = 5) -> DataFrame:
+                    scratch: Scratch | None = None, every: int = 10) -> DataFrame:
     """``(id, pagerank)`` for every vertex; the ranks sum to the vertex count."""
     _check_reset_prob(reset_prob)
     if max_iter <= 0:
@@ -167,7 +207,7 @@ def pagerank_scores(graph: Graph, reset_prob: float = 0.1, max_iter: int = 35,
         )
     finally:
         rg.release()
-    return rescaled(final, {"x": "pagerank"}, rg.n, {"x": metrics["s"]})
+    return rg.external(rescaled(final, {"x": "pagerank"}, rg.n, {"x": metrics["s"]}))
 
 
 def rescaled(state: DataFrame, columns: dict[str, str], n: int,
@@ -208,9 +248,7 @@ def personalized_pagerank(graph: Graph, sources: DataFrame, reset_prob: float =
     scratch = scratch or Scratch(graph.vertices.sparkSession, "personalized")
     rg = RankGraph(graph, scratch, pad=False)
     try:
-        src = sources.select(F.col("id").alias("source")).distinct().join(
-            rg.ids.select(F.col("id").alias("source")), "source", "left_semi"
-        )
+        src = rg.internal(sources.select("id").distinct()).select(F.col("id").alias("source"))
         src, _ = scratch.write(src, "sources")
         restart = src.select("source", F.col("source").alias("id"), F.lit(reset_prob).alias("x"))
         state = src.select("source", F.col("source").alias("id"), F.lit(1.0).alias("x"))
@@ -233,11 +271,12 @@ def personalized_pagerank(graph: Graph, sources: DataFrame, reset_prob: float =
     finally:
         rg.release()
     totals = state.groupBy("source").agg(F.sum("x").alias("_total"))
-    return (
+    scaled = (
         state.join(totals, "source")
         .select("source", "id", (F.col("x") / F.col("_total")).alias("pagerank"))
         .where(F.col("pagerank") > 0)
     )
+    return rg.external(scaled, ("source", "id"))
 
 
 def l2_distance(a: DataFrame, b: DataFrame, key: str = "id",
@@ -314,7 +353,7 @@ def pagerank_to_tolerance(graph: Graph, reset_prob: float = 0.1, tolerance: floa
             if remaining <= tolerance / 4 or rounds >= max_rounds:
                 if remaining > tolerance / 4:
                     raise GraphError(f"no convergence to {tolerance} within {max_rounds} rounds")
-                return rescaled(state, {"x": "pagerank"}, rg.n, {"x": metrics["s"]})
+                return rg.external(rescaled(state, {"x": "pagerank"}, rg.n, {"x": metrics["s"]}))
             last_delta = delta
     finally:
         rg.release()

@@ -80,7 +80,10 @@ class LinkGraph:
         return Graph(self.titles, self.edge_rows.select("src", "dst", "relationship"))
 
     def rank_graph(self) -> Graph:
-        """Only the edge rows whose both ends are articles."""
+        """Only the edge rows whose both ends are articles.
+
+        Ranking jobs take :meth:`graph` instead: their id index drops the
+        other edges on the way."""
         return self.graph().restricted()
 
     def malformed(self) -> DataFrame:
@@ -237,7 +240,7 @@ def link_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ ranking
 
 def _pagerank(lg: LinkGraph, reset_prob: float, max_iter: int) -> DataFrame:
-    scores = ranking.pagerank_scores(lg.rank_graph(), reset_prob, max_iter)
+    scores = ranking.pagerank_scores(lg.graph(), reset_prob, max_iter)
     return lg.titles.join(scores, "id").select("id", "title", "pagerank")
 
 
@@ -267,7 +270,7 @@ def pagerank_edge_weights(spark: SparkSession, folder: str) -> DataFrame:
 def rank_l2_distance(spark: SparkSession, folder: str, a_rounds: int = 30,
                      b_rounds: int = 35, reset_prob: float = 0.1) -> DataFrame:
     """Distance between the ranks after ``a_rounds`` and ``b_rounds`` rounds."""
-    g = LinkGraph.read(spark, folder).rank_graph()
+    g = LinkGraph.read(spark, folder).graph()
     a = ranking.pagerank_scores(g, reset_prob, a_rounds)
     b = ranking.pagerank_scores(g, reset_prob, b_rounds)
     return ranking.l2_distance(a, b)
@@ -276,13 +279,13 @@ def rank_l2_distance(spark: SparkSession, folder: str, a_rounds: int = 30,
 def link_pagerank_convergence(spark: SparkSession, folder: str,
                               reset_prob: float = 0.1) -> DataFrame:
     """Snapshot distances for one reset probability (see the sweep module)."""
-    return pagerank_convergence(LinkGraph.read(spark, folder).rank_graph(), reset_prob)
+    return pagerank_convergence(LinkGraph.read(spark, folder).graph(), reset_prob)
 
 
 def link_pagerank_sweep(spark: SparkSession, folder: str, progress_dir: str | None = None,
                         stop_after: int | None = None) -> DataFrame:
     """The reset-probability sweep log of the link graph."""
-    g = LinkGraph.read(spark, folder).rank_graph()
+    g = LinkGraph.read(spark, folder).graph()
     return pagerank_sweep(g, RESET_GRID, progress_dir=progress_dir, stop_after=stop_after)
 
 
@@ -293,28 +296,28 @@ def personalized_pagerank(spark: SparkSession, folder: str, reset_prob: float =
     src = spark.read.parquet(f"{folder}/rank_sources.parquet").select(
         F.col("article_id").alias("id")
     )
-    return ranking.personalized_pagerank(lg.rank_graph(), src, reset_prob, max_iter)
+    return ranking.personalized_pagerank(lg.graph(), src, reset_prob, max_iter)
 
 
 def all_sources_personalized_pagerank(spark: SparkSession, folder: str,
                                       reset_prob: float = 0.5,
                                       max_iter: int = 10) -> DataFrame:
     """Personalized ranks from every article at once (sources x reached rows)."""
-    g = LinkGraph.read(spark, folder).rank_graph()
+    g = LinkGraph.read(spark, folder).graph()
     return ranking.personalized_pagerank(g, g.vertex_ids(), reset_prob, max_iter)
 
 
 def pagerank_to_tolerance(spark: SparkSession, folder: str, reset_prob: float = 0.1,
                           tolerance: float = 1e-4) -> DataFrame:
     """Ranks at the fixed point, each within ``tolerance`` relative."""
-    g = LinkGraph.read(spark, folder).rank_graph()
+    g = LinkGraph.read(spark, folder).graph()
     return ranking.pagerank_to_tolerance(g, reset_prob, tolerance)
 
 
 # ---------------------------------------------------------------- whole jobs
 
 def _write_sweep(spark: SparkSession, lg: LinkGraph, path: str) -> DataFrame:
-    log = pagerank_sweep(lg.rank_graph(), RESET_GRID)
+    log = pagerank_sweep(lg.graph(), RESET_GRID)
     write_sweep_tsv(log, path)
     return read_sweep_tsv(spark, path)
 

@@ -41,17 +41,18 @@ class SocialGraph:
         )
 
     def rank_graph(self, relationship: str | None = None) -> Graph:
-        """Distinct members, and the links between members.
+        """Distinct members and their links, for ranking.
 
         With ``relationship``, only links whose kind equals it after trimming
-        and ignoring case (null matches nothing).
+        and ignoring case (null matches nothing).  Links with an end that is
+        not a member stay here; ranking drops them when it indexes the ids.
         """
         g = self.graph()
         v = g.vertices.dropDuplicates(["id"])
         e = g.edges
         if relationship is not None:
             e = e.where(F.lower(F.trim(F.col("relationship"))) == relationship.strip().lower())
-        return Graph(v, e).restricted()
+        return Graph(v, e)
 
 
 def social_graph(spark: SparkSession, folder: str) -> Graph:
