@@ -231,52 +231,139 @@ def pagerank(graph: Graph, reset_prob: float = 0.1, max_iter: int = 35) -> Graph
     return Graph(graph.vertices.join(scores, "id", "left"), edge_weights(graph))
 
 
+def _broadcast_limit(spark) -> int:
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    digits = "".join(ch for ch in str(value) if ch.isdigit() or ch == "-")
+    try:
+        limit = int(digits)
+    except ValueError:
+        return 10 * 1024 * 1024
+    unit = str(value).strip().lower()
+    for suffix, scale in (("kb", 1 << 10), ("mb", 1 << 20), ("gb", 1 << 30), ("k", 1 << 10),
+                          ("m", 1 << 20), ("g", 1 << 30), ("b", 1)):
+        if unit.endswith(suffix):
+            return limit * scale
+    return limit
+
+
+# Bytes per row of the weighted edge table held in a broadcast hash relation
+# (two longs, a double, a flag and the hash map's own overhead).
+_W_ROW_BYTES = 48
+
+
 def personalized_pagerank(graph: Graph, sources: DataFrame, reset_prob: float = 0.5,
-                          max_iter: int = 10, every: int = 5,
+                          max_iter: int = 10, every: int = 5, block: int = 16,
                           scratch: Scratch | None = None) -> DataFrame:
     """``(source, id, pagerank)``: ranks that restart at each source.
 
     For a source s: x0 = [v = s]; xk+1(v) = r [v = s] + (1 - r) * sum of
     xk(u) / outdeg(u) over edges u -> v; each source's values are then scaled
     to sum to 1.  ``sources`` has an ``id`` column; ids that are not vertices
-    are ignored.  The state is sparse: a row exists only for the vertices a
-    source has reached, so only rows with a rank above zero are returned.
+    are ignored.  Only rows with a rank above zero are returned, so a vertex
+    that a source cannot reach within ``max_iter`` edges has no row.
+
+    Sources are hashed into blocks of about ``block`` sources (wider blocks
+    make generated code too large to compile well), and the state
+    holds one row per (block, reached vertex) with one column per source of
+    the block, so a round moves one row per block and edge instead of one per
+    source and edge.  Blocks hash evenly over the cluster.
+
+    Two plans compute the same numbers.  When the weighted edge table is
+    measured to fit the session's broadcast limit, it is broadcast and the
+    state stays partitioned by block: each task advances whole blocks and no
+    round shuffles at all.  Otherwise the state is keyed by (block, vertex)
+    and every round is a shuffled join and aggregate, like PageRank.
     """
     _check_reset_prob(reset_prob)
     if max_iter <= 0:
         raise GraphError(f"max_iter must be positive, got {max_iter}")
-    scratch = scratch or Scratch(graph.vertices.sparkSession, "personalized")
-    rg = RankGraph(graph, scratch, pad=False)
+    spark = graph.vertices.sparkSession
+    scratch = scratch or Scratch(spark, "personalized")
+    rg = RankGraph(graph, scratch, pad=True)
     try:
-        src = rg.internal(sources.select("id").distinct()).select(F.col("id").alias("source"))
-        src, _ = scratch.write(src, "sources")
-        restart = src.select("source", F.col("source").alias("id"), F.lit(reset_prob).alias("x"))
-        state = src.select("source", F.col("source").alias("id"), F.lit(1.0).alias("x"))
+        src = rg.internal(sources.select("id").distinct())
+        src, m = scratch.write(src, "sources", [F.count(F.lit(1)).alias("n")])
+        n_blocks = max(1, -(-int(m["n"]) // block))
+        # Blocks are small groups, so numbering sources inside each is cheap.
+        slots = src.select(
+            F.col("id").alias("source"),
+            F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("blk"),
+        ).withColumn(
+            "slot", F.row_number().over(Window.partitionBy("blk").orderBy("source")) - 1
+        )
+        slots, m = scratch.write(slots, "slots", [F.max("slot").alias("w")])
+        width = int(m["w"]) + 1 if m["w"] is not None else 0
+        cols = [f"x{j}" for j in range(width)]
+        w_rows = rg.w.count()
+        local = w_rows * _W_ROW_BYTES <= _broadcast_limit(spark)
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+        def seeded(value: float) -> DataFrame:
+            return slots.select(
+                "blk", F.col("source").alias("id"), F.col("slot").alias("home"),
+                *[F.when(F.col("slot") == j, F.lit(value)).otherwise(F.lit(0.0)).alias(c)
+                  for j, c in enumerate(cols)],
+            )
+
+        keep = F.lit(1.0 - reset_prob) * F.col("w")
+        if local:
+            w_all = F.broadcast(rg.w)
+
+            def advance_blocks(state: DataFrame) -> DataFrame:
+                msgs = state.withColumnRenamed("id", "src").join(w_all, "src").select(
+                    "blk", F.col("dst").alias("id"),
+                    F.when(F.col("pad"), F.col("home")).alias("home"),
+                    *[(F.col(c) * keep).alias(c) for c in cols],
+                )
+                summed = msgs.groupBy("blk", "id").agg(
+                    F.max("home").alias("home"), *[F.sum(c).alias(c) for c in cols]
+                )
+                return summed.select(
+                    "blk", "id", "home",
+                    *[(F.col(c) + F.when(F.col("home") == j, F.lit(reset_prob)).otherwise(F.lit(0.0))).alias(c)
+                      for j, c in enumerate(cols)],
+                )
+
+            state = seeded(1.0).repartition(parts, "blk")
+        else:
+            w_out = rg.w.where(~F.col("pad"))
+            restart = seeded(reset_prob).drop("home")
+
+            def advance_blocks(state: DataFrame) -> DataFrame:
+                msgs = w_out.join(state.withColumnRenamed("id", "src"), "src").select(
+                    "blk", F.col("dst").alias("id"), *[(F.col(c) * keep).alias(c) for c in cols]
+                )
+                return (
+                    msgs.unionByName(restart)
+                    .groupBy("blk", "id")
+                    .agg(*[F.sum(c).alias(c) for c in cols])
+                )
+
+            state = seeded(1.0).drop("home")
         written = None
         for k in range(1, max_iter + 1):
-            msgs = rg.w.join(state.withColumnRenamed("id", "src"), "src").select(
-                "source", F.col("dst").alias("id"),
-                (F.lit(1.0 - reset_prob) * F.col("x") * F.col("w")).alias("x"),
-            )
-            state = (
-                msgs.unionByName(restart)
-                .groupBy("source", "id")
-                .agg(F.sum("x").alias("x"))
-            )
+            state = advance_blocks(state)
             if k % every == 0 or k == max_iter:
                 table, _ = scratch.write(state, "ppr")
                 scratch.release(written)
                 written = table
-                state = table
+                state = table.repartition(parts, "blk") if local else table
+        totals = state.groupBy("blk").agg(*[F.sum(c).alias(f"t{c}") for c in cols])
+        scaled = state.join(totals, "blk").select(
+            "blk", "id",
+            # A slot that no source fills sums to 0 and yields no row.
+            *[F.when(F.col(f"t{c}") > 0, F.col(c) / F.col(f"t{c}")).alias(c) for c in cols],
+        )
+        pairs = ", ".join(f"{j}, {c}" for j, c in enumerate(cols))
+        long_form = scaled.selectExpr("blk", "id", f"stack({width}, {pairs}) as (slot, pagerank)")
+        result = (
+            long_form.where(F.col("pagerank") > 0)
+            .join(slots, ["blk", "slot"])
+            .select("source", "id", "pagerank")
+        )
     finally:
         rg.release()
-    totals = state.groupBy("source").agg(F.sum("x").alias("_total"))
-    scaled = (
-        state.join(totals, "source")
-        .select("source", "id", (F.col("x") / F.col("_total")).alias("pagerank"))
-        .where(F.col("pagerank") > 0)
-    )
-    return rg.external(scaled, ("source", "id"))
+    return rg.external(result, ("source", "id"))
 
 
 def l2_distance(a: DataFrame, b: DataFrame, key: str = "id",

@@ -1,6 +1,7 @@
 """Iterative jobs on the project tables against plain-Python versions."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from graphloom.plans import link_graph, social_graph, station_graph
 
@@ -151,3 +152,36 @@ def test_social_pagerank(spark, data_dir):
     got = {r["member_id"]: r["pagerank"] for r in social_graph.relationship_pagerank(spark, folder).collect()}
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-9)
+
+
+def test_all_sources_personalized(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    ids, edges = brute.link_graph(folder)
+    got = {(r["source"], r["id"]): r["pagerank"]
+           for r in link_graph.all_sources_personalized_pagerank(spark, folder).collect()}
+    want = {}
+    for s in ids:
+        for v, x in brute.personalized(ids, edges, s).items():
+            want[(s, v)] = x
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-15)
+
+
+def test_personalized_shuffled_plan_agrees(spark, data_dir):
+    from graphloom.operators import ranking
+
+    folder = f"{data_dir}/odd"
+    g = link_graph.LinkGraph.read(spark, folder).graph()
+    src = spark.read.parquet(f"{folder}/rank_sources.parquet").select(F.col("article_id").alias("id"))
+    local = {(r["source"], r["id"]): r["pagerank"] for r in ranking.personalized_pagerank(g, src).collect()}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = {(r["source"], r["id"]): r["pagerank"]
+                    for r in ranking.personalized_pagerank(g, src, block=2).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert local.keys() == shuffled.keys()
+    for k, v in local.items():
+        assert shuffled[k] == pytest.approx(v, rel=1e-9)
