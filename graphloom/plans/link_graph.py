@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.scalars import one_row
 from ..graph import Graph
 from ..operators import degrees as deg
-from ..operators import ranking
+from ..operators import propagation, ranking
 from ..operators.sweep import RESET_GRID, pagerank_convergence, pagerank_sweep
 from ..session import checkpoint_root
 from ..sources import lines as L
@@ -261,6 +261,34 @@ def top_pagerank(spark: SparkSession, folder: str, k: int = 20, reset_prob: floa
     return _top_pagerank(LinkGraph.read(spark, folder), k, reset_prob, max_iter)
 
 
+def pagerank_top_by_component(spark: SparkSession, folder: str, reset_prob: float = 0.1,
+                              max_iter: int = 35) -> DataFrame:
+    """``(component, articles, id, title, pagerank)``: the best-ranked article
+    of each weakly connected part of the link graph.
+
+    Parts join articles linked in either direction; ``component`` is the
+    smallest article id of the part and ``articles`` its size.  An article
+    without links is a part of its own.  Ranks are those of :func:`pagerank`
+    over the whole graph; ties are broken by id after rounding to 9 decimals,
+    as in :func:`top_pagerank`.  The pick is one aggregate that is partially
+    combined before its shuffle, so a giant part costs no more than many
+    small ones.
+    """
+    lg = LinkGraph.read(spark, folder)
+    ranks = _pagerank(lg, reset_prob, max_iter)
+    g = lg.rank_graph()
+    parts = propagation.weak_components(g.vertices, g.edges)
+    best = F.min(F.struct(
+        (-F.round("pagerank", 9)).alias("order"), "id", "title", "pagerank"
+    ))
+    return (
+        ranks.join(parts, "id")
+        .groupBy("component")
+        .agg(F.count(F.lit(1)).alias("articles"), best.alias("best"))
+        .select("component", "articles", "best.id", "best.title", "best.pagerank")
+    )
+
+
 def pagerank_edge_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Rank-graph edge rows with ``weight = 1 / outdeg(src)``."""
     g = LinkGraph.read(spark, folder).graph()

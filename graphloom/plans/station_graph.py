@@ -241,6 +241,22 @@ def shortest_paths(spark: SparkSession, folder: str, source=DEFAULT_SOURCE) -> D
     return _as_station(paths.shortest_paths(sg.graph(), source))
 
 
+def station_path_edges(spark: SparkSession, folder: str, source=DEFAULT_SOURCE) -> DataFrame:
+    """``(station_id, step, src, dst, weight)``: the tracks along each
+    shortest path from ``source``, in order, with the weight each one adds.
+
+    The weights of a station's steps sum to its least cost, so the table
+    audits every cost that :func:`shortest_path_costs` reports.  Where
+    parallel tracks join two stations, the lightest is the one a least-cost
+    path takes.
+    """
+    sg = StationGraph.read(spark, folder)
+    found = paths.shortest_paths(sg.graph(), source, with_weights=True)
+    return paths.path_steps(found).select(
+        F.col("id").alias("station_id"), "step", "src", "dst", "weight"
+    )
+
+
 def hop_distances(spark: SparkSession, folder: str, source=DEFAULT_SOURCE) -> DataFrame:
     sg = StationGraph.read(spark, folder)
     return _as_station(paths.hop_distances(sg.graph(), source))

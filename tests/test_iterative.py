@@ -25,6 +25,26 @@ def test_link_pagerank(spark, data_dir, scale):
     assert [r["position"] for r in top] == list(range(1, len(order) + 1))
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_link_top_by_component(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    ids, edges = brute.link_graph(folder)
+    ranks = brute.pagerank(ids, edges)
+    parts = brute.components(ids, edges)
+    members = {}
+    for v, c in parts.items():
+        members.setdefault(c, []).append(v)
+    want = {}
+    for c, vs in members.items():
+        best = min(vs, key=lambda v: (-round(ranks[v], 9), v))
+        want[c] = (len(vs), best)
+    rows = link_graph.pagerank_top_by_component(spark, folder).collect()
+    got = {r["component"]: (r["articles"], r["id"]) for r in rows}
+    assert got == want
+    for r in rows:
+        assert r["pagerank"] == pytest.approx(ranks[r["id"]], rel=1e-9, abs=1e-12)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_link_personalized(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
@@ -106,6 +126,27 @@ def test_station_paths(spark, data_dir, scale):
     assert costs == {v: (want[v][0] if v in want else None) for v in ids}
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_station_path_edges(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    ids, edges, _, _ = brute.station_graph(folder, need_weight=True)
+    want = brute.dijkstra_paths(ids, edges, 1001)
+    lightest = {}
+    for s, d, w in edges:
+        lightest[(s, d)] = min(w, lightest.get((s, d), w))
+    steps = {}
+    for r in station_graph.station_path_edges(spark, folder).collect():
+        steps.setdefault(r["station_id"], []).append((r["step"], r["src"], r["dst"], r["weight"]))
+    assert set(steps) == {v for v in want if v != 1001}
+    for v, rows in steps.items():
+        rows.sort()
+        cost, hops, path = want[v]
+        assert [r[0] for r in rows] == list(range(1, hops + 1))
+        assert tuple(r[1] for r in rows) + (rows[-1][2],) == path
+        assert sum(r[3] for r in rows) == cost
+        assert all(r[3] == lightest[(r[1], r[2])] for r in rows)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_station_propagation(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
