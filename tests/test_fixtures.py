@@ -148,6 +148,31 @@ def test_unknown_source_raises(spark):
         paths.shortest_costs(weighted_graph(spark), 42)
 
 
+def test_multi_source_costs_and_unknown_origin(spark):
+    g = weighted_graph(spark)
+    origins = spark.createDataFrame([(1,), (4,), (4,)], "id long")
+    got = {(r["origin"], r["id"]): r["cost"] for r in paths.multi_source_costs(g, origins).collect()}
+    assert got == {(1, 1): 0, (1, 2): 4, (1, 3): 2, (1, 5): 5, (1, 4): 9, (1, 6): 20,
+                   (4, 4): 0, (4, 6): 11}
+    bad = spark.createDataFrame([(1,), (42,)], "id long")
+    with pytest.raises(GraphError, match="42"):
+        paths.multi_source_costs(g, bad)
+
+
+def test_path_steps_take_the_lightest_parallel_edge(spark):
+    g = weighted_graph(spark, extra=[(1, 3, 7), (3, 5, None)])
+    found = paths.shortest_paths(g, 1, with_weights=True)
+    steps = paths.path_steps(found).where(F.col("id") == 6).orderBy("step").collect()
+    assert [(r["step"], r["src"], r["dst"], r["weight"]) for r in steps] == [
+        (1, 1, 3, 2), (2, 3, 5, 3), (3, 5, 4, 4), (4, 4, 6, 11)]
+    # The source has no steps, and every reached vertex's steps sum to its cost.
+    all_steps = paths.path_steps(found)
+    assert all_steps.where(F.col("id") == 1).count() == 0
+    sums = {r["id"]: r["s"] for r in all_steps.groupBy("id").agg(F.sum("weight").alias("s")).collect()}
+    costs = {r["id"]: r["cost"] for r in found.where(F.col("id") != 1).collect()}
+    assert sums == costs
+
+
 SOCIAL_RANK = {"a": 0.323459, "b": 2.896784, "c": 2.940905, "d": 0.231894,
                "e": 0.260310, "f": 0.231894, "g": 0.114754}
 SOCIAL_ONE_ROUND = {"a": 1.138211, "b": 1.621951, "c": 2.105691, "d": 0.654472,
