@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ..graph import GraphError
 from ..session import Scratch
+from .slicing import SlicedEdges
 
 
 def _better(best: str) -> tuple[Callable[..., Column], Callable[[Column, Column], Column]]:
@@ -40,16 +41,10 @@ def _better(best: str) -> tuple[Callable[..., Column], Callable[[Column, Column]
     raise GraphError(f"best must be 'min' or 'max', got {best!r}")
 
 
-class EdgeTable:
+def _edge_table(edges: DataFrame, scratch: Scratch) -> SlicedEdges:
     """Edges written once and cached hash-partitioned by ``src``."""
-
-    def __init__(self, edges: DataFrame, scratch: Scratch):
-        stored, _ = scratch.write(edges, "edges")
-        parts = int(scratch.spark.conf.get("spark.sql.shuffle.partitions"))
-        self.df = stored.repartition(parts, "src").persist()
-
-    def release(self) -> None:
-        self.df.unpersist()
+    stored, _ = scratch.write(edges, "edges")
+    return SlicedEdges(stored, scratch, "edges")
 
 
 def propagate(
@@ -81,7 +76,7 @@ def propagate(
     agg, improves = _better(best)
     keys = tuple(keys)
     scratch = scratch or Scratch(spark, "propagate")
-    table = EdgeTable(edges, scratch)
+    table = _edge_table(edges, scratch)
     try:
         state, metrics = scratch.write(
             seeds.select(*keys, "id", "value", F.lit(True).alias("changed")),
@@ -97,7 +92,7 @@ def propagate(
             frontier = state.where("changed").select(
                 *keys, F.col("id").alias("src"), F.col("value").alias("_v")
             )
-            offers = table.df.join(frontier.hint("shuffle_hash"), "src").select(
+            offers = table.join(frontier).select(
                 *keys, F.col("dst").alias("id"), candidate(F.col("_v")).alias("_c")
             ).where(F.col("_c").isNotNull())
             # Merge offers into the state with one aggregate over their

@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 
 from ..graph import Graph, GraphError
 from ..session import Scratch
+from .slicing import SlicedEdges
 
 
 def _check_reset_prob(r: float) -> None:
@@ -114,10 +115,10 @@ class RankGraph:
                 )
             )
         stored, _ = scratch.write(w, "weights")
-        parts = int(scratch.spark.conf.get("spark.sql.shuffle.partitions"))
-        # Hash-partition W by src once and keep it; shuffled joins then only
-        # move the rank table.
-        self.w = stored.repartition(parts, "src").persist()
+        # W is cached partitioned by src (sources with very many edges are
+        # split into slices), so shuffled joins only move the rank table.
+        self.edges = SlicedEdges(stored, scratch, "weights")
+        self.w = self.edges.df
 
     def external(self, df: DataFrame, columns: tuple[str, ...] = ("id",)) -> DataFrame:
         """Translate internal vertex numbers in ``columns`` back to the ids."""
@@ -136,10 +137,10 @@ class RankGraph:
         return df.join(to, column).drop(column).withColumnRenamed("_vid", column)
 
     def release(self) -> None:
-        self.w.unpersist()
+        self.edges.release()
 
 
-def advance(state: DataFrame, w: DataFrame, probs: dict[str, float],
+def advance(state: DataFrame, w: SlicedEdges, probs: dict[str, float],
             keep_previous: bool = False) -> DataFrame:
     """One PageRank round for the rank columns in ``probs`` (name -> r).
 
@@ -151,7 +152,8 @@ def advance(state: DataFrame, w: DataFrame, probs: dict[str, float],
     # A shuffled hash join that builds on the rank table: W is already
     # partitioned by src and the previous round's aggregate left the rank
     # table partitioned by id, so neither side moves and W is never sorted.
-    joined = w.join(state.withColumnRenamed("id", "src").hint("shuffle_hash"), "src")
+    # (With sliced sources the rank table is shuffled to the slices.)
+    joined = w.join(state.withColumnRenamed("id", "src"))
     aggs = [F.sum(F.col(c) * F.col("w")).alias(c) for c in cols]
     if keep_previous:
         aggs += [F.max(F.when(F.col("pad"), F.col(c))).alias(f"prev_{c}") for c in cols]
@@ -175,7 +177,7 @@ def run_rounds(rg: RankGraph, state: DataFrame, probs: dict[str, float], rounds:
     current = state
     written: DataFrame | None = None
     for k in range(1, rounds + 1):
-        current = advance(current, rg.w, probs)
+        current = advance(current, rg.edges, probs)
         if k % every == 0 or k == rounds:
             metrics_exprs = observe if (k == rounds and observe) else []
             table, metrics = rg.scratch.write(current, name, metrics_exprs)
@@ -294,7 +296,7 @@ def personalized_pagerank(graph: Graph, sources: DataFrame, reset_prob: float =
         slots, m = scratch.write(slots, "slots", [F.max("slot").alias("w")])
         width = int(m["w"]) + 1 if m["w"] is not None else 0
         cols = [f"x{j}" for j in range(width)]
-        w_rows = rg.w.count()
+        w_rows = rg.edges.rows
         local = w_rows * _W_ROW_BYTES <= _broadcast_limit(spark)
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -326,11 +328,12 @@ def personalized_pagerank(graph: Graph, sources: DataFrame, reset_prob: float =
 
             state = seeded(1.0).repartition(parts, "blk")
         else:
-            w_out = rg.w.where(~F.col("pad"))
             restart = seeded(reset_prob).drop("home")
 
             def advance_blocks(state: DataFrame) -> DataFrame:
-                msgs = w_out.join(state.withColumnRenamed("id", "src"), "src").select(
+                msgs = rg.edges.join(state.withColumnRenamed("id", "src")).where(
+                    ~F.col("pad")
+                ).select(
                     "blk", F.col("dst").alias("id"), *[(F.col(c) * keep).alias(c) for c in cols]
                 )
                 return (
@@ -419,8 +422,8 @@ def pagerank_to_tolerance(graph: Graph, reset_prob: float = 0.1, tolerance: floa
         written = None
         while True:
             for _ in range(check_every - 1):
-                state = advance(state, rg.w, probs)
-            state = advance(state, rg.w, probs, keep_previous=True)
+                state = advance(state, rg.edges, probs)
+            state = advance(state, rg.edges, probs, keep_previous=True)
             rounds += check_every
             change = F.abs(F.col("x") - F.col("prev_x")) / F.col("x")
             table, metrics = scratch.write(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from graphloom.graph import Graph, GraphError
 from graphloom.operators import degrees, labels, paths, propagation, ranking
+from graphloom.operators.slicing import SLICE_EDGES_CONF
 from graphloom.operators.sweep import pagerank_sweep
 
 
@@ -173,6 +174,41 @@ def test_path_steps_take_the_lightest_parallel_edge(spark):
     assert sums == costs
 
 
+def test_sliced_hub_gives_the_same_results(spark):
+    # Vertex 1 holds most edges, including a parallel pair, and is split into
+    # slices of at most 2 edges; vertex 7 has a self-loop.
+    v = spark.createDataFrame([(i, (i * 7) % 5) for i in range(1, 11)], "id long, value int")
+    rows = [(1, d, d) for d in range(2, 11)] + [(1, 4, 1), (2, 3, 1), (5, 1, 2), (7, 7, 1)]
+    e = spark.createDataFrame(rows, "src long, dst long, weight int")
+    g = Graph(v, e)
+    src = spark.createDataFrame([(5,), (1,)], "id long")
+
+    def run():
+        return (
+            as_dict(ranking.pagerank_scores(g, 0.15, 12)),
+            {r["id"]: (r["cost"], r["path"]) for r in paths.shortest_paths(g, 5).collect()},
+            as_dict(propagation.max_value_propagation(v, e)),
+            {(r["source"], r["id"]): r["pagerank"]
+             for r in ranking.personalized_pagerank(g, src, block=1).collect()},
+        )
+
+    plain = run()
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(SLICE_EDGES_CONF, "2")
+    # No broadcasts, so personalized ranks take the shuffled, sliced plan.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sliced = run()
+    finally:
+        spark.conf.unset(SLICE_EDGES_CONF)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert sliced[1:3] == plain[1:3]
+    for got, want in ((sliced[0], plain[0]), (sliced[3], plain[3])):
+        assert got.keys() == want.keys()
+        for k, x in want.items():
+            assert got[k] == pytest.approx(x, rel=1e-12)
+
+
 SOCIAL_RANK = {"a": 0.323459, "b": 2.896784, "c": 2.940905, "d": 0.231894,
                "e": 0.260310, "f": 0.231894, "g": 0.114754}
 SOCIAL_ONE_ROUND = {"a": 1.138211, "b": 1.621951, "c": 2.105691, "d": 0.654472,

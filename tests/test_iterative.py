@@ -226,3 +226,24 @@ def test_personalized_shuffled_plan_agrees(spark, data_dir):
     assert local.keys() == shuffled.keys()
     for k, v in local.items():
         assert shuffled[k] == pytest.approx(v, rel=1e-9)
+
+
+def test_sliced_sources_on_tables(spark, data_dir):
+    from graphloom.operators.slicing import SLICE_EDGES_CONF
+
+    folder = f"{data_dir}/odd"
+    ids, edges = brute.link_graph(folder)
+    want = brute.pagerank(ids, edges)
+    s_ids, s_edges, _, _ = brute.station_graph(folder, need_weight=True)
+    want_paths = brute.dijkstra_paths(s_ids, s_edges, 1001)
+    spark.conf.set(SLICE_EDGES_CONF, "3")
+    try:
+        got = {r["id"]: r["pagerank"] for r in link_graph.pagerank(spark, folder).collect()}
+        found = {r["station_id"]: r for r in station_graph.shortest_paths(spark, folder).collect()}
+    finally:
+        spark.conf.unset(SLICE_EDGES_CONF)
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
+    for v, (c, h, p) in want_paths.items():
+        assert (found[v]["cost"], found[v]["hops"], tuple(found[v]["path"])) == (c, h, p)
