@@ -56,11 +56,12 @@ def rank_edges(graph: Graph) -> DataFrame:
     return _weights(g.edges.select("src", "dst"))
 
 
-def _weights(edges: DataFrame) -> DataFrame:
+def _weights(edges: DataFrame, keep_outdeg: bool = False) -> DataFrame:
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
     outdeg = pairs.groupBy("src").agg(F.sum("copies").alias("outdeg"))
     return pairs.join(outdeg, "src").select(
-        "src", "dst", (F.col("copies") / F.col("outdeg")).alias("w")
+        "src", "dst", (F.col("copies") / F.col("outdeg")).alias("w"),
+        *(["outdeg"] if keep_outdeg else []),
     )
 
 
@@ -106,18 +107,22 @@ class RankGraph:
         edges = graph.edges.select("src", "dst").join(s, "src").join(d, "dst").select(
             F.col("_s").alias("src"), F.col("_d").alias("dst")
         )
-        w = _weights(edges).withColumn("pad", F.lit(False))
+        w = _weights(edges, keep_outdeg=True).withColumn("pad", F.lit(False))
         if pad:
             w = w.unionByName(
                 self.ids.select(
                     F.col("id").alias("src"), F.col("id").alias("dst"),
-                    F.lit(0.0).alias("w"), F.lit(True).alias("pad"),
+                    F.lit(0.0).alias("w"), F.lit(0).cast("long").alias("outdeg"),
+                    F.lit(True).alias("pad"),
                 )
             )
-        stored, _ = scratch.write(w, "weights")
+        # The largest out-degree, observed during the write, bounds the rows
+        # of any one source (distinct targets plus the padding edge).
+        stored, metrics = scratch.write(w, "weights", [F.max("outdeg").alias("most")])
+        most = (metrics["most"] or 0) + (1 if pad else 0)
         # W is cached partitioned by src (sources with very many edges are
         # split into slices), so shuffled joins only move the rank table.
-        self.edges = SlicedEdges(stored, scratch, "weights")
+        self.edges = SlicedEdges(stored.drop("outdeg"), scratch, "weights", most_edges=most)
         self.w = self.edges.df
 
     def external(self, df: DataFrame, columns: tuple[str, ...] = ("id",)) -> DataFrame:

@@ -41,15 +41,20 @@ class SlicedEdges:
     ``slice`` when some source is hot)."""
 
     def __init__(self, edges: DataFrame, scratch: Scratch, name: str = "edges",
-                 limit: int | None = None):
+                 limit: int | None = None, most_edges: int | None = None):
+        """``most_edges``, when the caller already knows it, bounds the edges
+        of any one source; at or below ``limit`` no source is counted."""
         spark = scratch.spark
         limit = limit or slice_limit(spark)
-        counts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_n"))
-        hot = counts.where(F.col("_n") > limit).select(
-            "src", F.ceil(F.col("_n") / F.lit(limit)).cast("int").alias("slices")
-        )
-        self.hot, metrics = scratch.write(hot, f"{name}-hot", [F.count(F.lit(1)).alias("n")])
-        self.sliced = bool(metrics["n"])
+        self.hot = None
+        self.sliced = False
+        if most_edges is None or most_edges > limit:
+            counts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_n"))
+            hot = counts.where(F.col("_n") > limit).select(
+                "src", F.ceil(F.col("_n") / F.lit(limit)).cast("int").alias("slices")
+            )
+            self.hot, metrics = scratch.write(hot, f"{name}-hot", [F.count(F.lit(1)).alias("n")])
+            self.sliced = bool(metrics["n"])
         if self.sliced:
             slice_no = F.when(F.col("slices").isNull(), F.lit(0)).otherwise(
                 F.pmod(F.xxhash64("dst"), F.col("slices"))
