@@ -96,14 +96,15 @@ def _peeled(a: str, b: str, width: int) -> Column:
         (s, turn) -> if(s.over, s, {step}))""")
 
 
-def compare(pairs: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
+def compare(pairs: DataFrame, keys: list[str], scratch: Scratch, digests: bool = True) -> DataFrame:
     """Columns ``keys``, ``removed``, ``added`` and ``likeness`` of pairs of versions.
 
     ``pairs`` holds the digests of the two versions as arrays ``a`` and ``b``.
     ``removed`` and ``added`` are the digests that only the first or only the
-    second has.  The likeness is the share of all digests that both have, 1 for
+    second has; they are left out without ``digests``.  The likeness is the share of all digests that both have, 1 for
     two texts without paragraphs.  Tables grow until every pair is resolved.
     """
+    sides = {"removed": 1, "added": -1} if digests else {}
     width, done = WIDTH, []
     waiting = pairs.select(*keys, "a", "b")
     while True:
@@ -114,12 +115,12 @@ def compare(pairs: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
         rows = tried.select(
             *keys, "solved",
             F.when(~F.col("solved"), F.col("a")).alias("a"), F.when(~F.col("solved"), F.col("b")).alias("b"),
-            F.expr("if(solved, transform(filter(peeled.found, d -> d.n = 1), d -> d.x), null)").alias("removed"),
-            F.expr("if(solved, transform(filter(peeled.found, d -> d.n = -1), d -> d.x), null)").alias("added"),
+            *(F.expr(f"if(solved, transform(filter(peeled.found, d -> d.n = {sign}), d -> d.x), null)").alias(name)
+              for name, sign in sides.items()),
             F.when(total == 0, 1.0).otherwise((total - F.size("peeled.found")) / total).alias("likeness"),
         )
         table, seen = scratch.write(rows, f"width-{width}", [F.count_if(~F.col("solved")).alias("left")])
-        done.append(table.where("solved").select(*keys, "removed", "added", "likeness"))
+        done.append(table.where("solved").select(*keys, *sides, "likeness"))
         if not seen["left"]:
             break
         waiting, width = table.where("not solved").select(*keys, "a", "b"), width * GROWTH
