@@ -129,25 +129,23 @@ def disclosing_terms(texts: DataFrame, scratch: Scratch, generalise: float, supp
         .join(passages.groupBy("entity").agg(F.count("entity").alias("passages")), "entity")
     )
     pairs, _ = scratch.write(pairs, "pairs")
-    terms, counted = scratch.write(pairs.select("term").distinct(), "terms", [F.count("term").alias("n")])
-    held, size = scratch.write(
-        texts.select("id", F.explode(_words(F.col("text"))).alias("term")).join(_small(terms, counted["n"]), "term"),
-        "held", [F.count("term").alias("n")],
-    ) if counted["n"] else (texts.select("id", F.lit("").alias("term")).limit(0), {"n": 0})
+    words = texts.select("id", F.explode(_words(F.col("text"))).alias("term"))
+    spread = words.groupBy("term").agg(F.count("term").alias("documents"))
     total = F.lit(float(max(texts.count(), 2)))
-    spread = held.groupBy("term").agg(F.count("term").alias("documents"))
     disclosure = F.log(F.col("together") * total / (F.col("passages") * F.col("documents"))) / F.log(
         F.greatest(total / F.col("passages"), F.lit(2.0))
     )
-    strong = (
+    strong, counted = scratch.write(
         pairs.join(spread, "term").withColumn("disclosure", disclosure).where(F.col("disclosure") >= generalise)
-        .groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+        .groupBy("term").agg(F.max("disclosure").alias("disclosure")),
+        "terms", [F.count("term").alias("n")],
     )
-    by_document = held.join(strong, "term").groupBy("id").agg(
+    held = words.join(_small(strong, counted["n"]), "term")
+    by_document = held.groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("term", "disclosure"))).alias("terms")
     )
     out, rows = scratch.write(by_document, "documents", [F.count("terms").alias("n")])
-    for table in (passages, terms, held, pairs):
+    for table in (passages, strong, pairs):
         scratch.release(table)
     return out, rows["n"]
 
