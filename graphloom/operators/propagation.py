@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ..graph import GraphError
 from ..session import Scratch
+from .components import connected_components
 from .slicing import SlicedEdges
 
 
@@ -68,9 +69,8 @@ def propagate(
     structs) are compared with ``best``.
 
     ``max_rounds`` bounds the loop.  When the bound is reached and values
-    still change, the result is returned as it stands, unless
-    ``cycle_error`` is given, in which case that message is raised (a
-    shortest-path search uses this to report a negative cycle).
+    still change, an error is raised, with the message ``cycle_error`` if it is
+    given (a shortest-path search uses this to report a negative cycle).
     """
     spark = seeds.sparkSession
     agg, improves = _better(best)
@@ -85,9 +85,7 @@ def propagate(
         rounds = 0
         while metrics["changed"]:
             if max_rounds is not None and rounds >= max_rounds:
-                if cycle_error:
-                    raise GraphError(cycle_error)
-                break
+                raise GraphError(cycle_error or f"values still change after {max_rounds} rounds")
             rounds += 1
             frontier = state.where("changed").select(
                 *keys, F.col("id").alias("src"), F.col("value").alias("_v")
@@ -145,9 +143,8 @@ def min_label_propagation(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: the smallest id joined to each vertex by a chain
     of edges in either direction."""
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst"))
-    seeds = vertices.select("id", F.col("id").alias("value"))
-    got = propagate(both, seeds, lambda v: v, "min")
-    return got.select("id", F.col("value").alias("component"))
+    scratch = Scratch(vertices.sparkSession, "components")
+    parts = connected_components(edges.select("src", "dst"), scratch)
+    return vertices.select("id").join(parts, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
+    )

@@ -32,12 +32,14 @@ extra probability only adds a column to the sum.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..graph import Graph, GraphError
-from ..session import Scratch
+from ..session import Scratch, path_exists
 from .slicing import SlicedEdges
 
 
@@ -88,9 +90,13 @@ class RankGraph:
     index table, so that every round joins and aggregates on a ``bigint``
     key; results are translated back at the end.  Joining the edges to the
     index also drops edges with an end that is not a vertex.
+
+    ``index_path`` names a folder in which the numbering outlives this job: a
+    finished index there is read, so that ranks stored under its numbers keep
+    their meaning, and otherwise it is written there.
     """
 
-    def __init__(self, graph: Graph, scratch: Scratch, pad: bool = True):
+    def __init__(self, graph: Graph, scratch: Scratch, pad: bool = True, index_path: str | None = None):
         self.scratch = scratch
         ids = graph.vertex_ids()
         self.integral = isinstance(ids.schema["id"].dataType, _INTEGRAL)
@@ -99,8 +105,15 @@ class RankGraph:
         else:
             index = ids.select("id", F.monotonically_increasing_id().alias("vid"))
         # Written once, so the numbering is fixed for the whole job.
-        self.index, metrics = scratch.write(index, "index", [F.count(F.lit(1)).alias("n")])
-        self.n = int(metrics["n"])
+        if index_path is not None:
+            spark = ids.sparkSession
+            if not path_exists(spark, f"{index_path}/_SUCCESS"):
+                index.write.mode("overwrite").parquet(index_path)
+            self.index = spark.read.parquet(index_path)
+            self.n = self.index.count()
+        else:
+            self.index, metrics = scratch.write(index, "index", [F.count(F.lit(1)).alias("n")])
+            self.n = int(metrics["n"])
         self.ids = self.index.select(F.col("vid").alias("id"))
         s = self.index.select(F.col("id").alias("src"), F.col("vid").alias("_s"))
         d = self.index.select(F.col("id").alias("dst"), F.col("vid").alias("_d"))
@@ -405,7 +418,7 @@ def top_ranked(ranks: DataFrame, k: int = 20, rank: str = "pagerank", key: str =
 
 
 def pagerank_to_tolerance(graph: Graph, reset_prob: float = 0.1, tolerance: float = 1e-4,
-                          check_every: int = 5, max_rounds: int = 2000,
+                          check_every: int = 5,
                           scratch: Scratch | None = None) -> DataFrame:
     """``(id, pagerank)`` at the fixed point that more rounds approach.
 
@@ -413,13 +426,17 @@ def pagerank_to_tolerance(graph: Graph, reset_prob: float = 0.1, tolerance: floa
     rank is below ``tolerance / 4``.  The estimate takes the largest relative
     change of any vertex in the last round and extrapolates the geometric
     decay observed between checks (never slower than allowed by the
-    contraction factor ``1 - r``).
+    contraction factor ``1 - r``, which also bounds the number of rounds).
     """
     if not (0.0 < reset_prob <= 1.0):
         raise GraphError(f"reset probability must be in (0, 1], got {reset_prob}")
     scratch = scratch or Scratch(graph.vertices.sparkSession, "pagerank-fixpoint")
     rg = RankGraph(graph, scratch)
     probs = {"x": reset_prob}
+    # Rounds after which a relative change of 10**12 has shrunk to the tolerance.
+    max_rounds = check_every
+    if reset_prob < 1.0:
+        max_rounds += math.ceil(math.log(1e-12 * tolerance * reset_prob) / math.log1p(-reset_prob))
     try:
         state = _initial_state(rg, ["x"])
         rounds = 0
@@ -443,7 +460,7 @@ def pagerank_to_tolerance(graph: Graph, reset_prob: float = 0.1, tolerance: floa
                 ratio = (delta / last_delta) ** (1.0 / check_every)
             else:
                 ratio = 1.0 - reset_prob
-            ratio = min(ratio, 0.999)
+            ratio = min(ratio, 1.0 - reset_prob)
             remaining = delta * ratio / (1.0 - ratio) if delta > 0 else 0.0
             if remaining <= tolerance / 4 or rounds >= max_rounds:
                 if remaining > tolerance / 4:

@@ -1,8 +1,12 @@
 """Iterative jobs on the project tables against plain-Python versions."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from graphloom.graph import Graph
+from graphloom.operators import propagation, sweep
 from graphloom.plans import link_graph, social_graph, station_graph
 
 from . import brute
@@ -247,3 +251,30 @@ def test_sliced_sources_on_tables(spark, data_dir):
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
     for v, (c, h, p) in want_paths.items():
         assert (found[v]["cost"], found[v]["hops"], tuple(found[v]["path"])) == (c, h, p)
+
+
+def test_a_stopped_sweep_resumes_under_another_partition_count(spark, tmp_path):
+    rng = random.Random(9)
+    ids = [f"v{i}" for i in range(60)]
+    g = Graph(
+        spark.createDataFrame([(i,) for i in ids], "id string"),
+        spark.createDataFrame([(rng.choice(ids), rng.choice(ids)) for _ in range(240)], "src string, dst string"),
+    )
+    want = [tuple(r)[:3] + (round(r["delta_iter"], 9),) for r in sweep.pagerank_sweep(g, (0.3, 0.1), epsilon=1e-4).drop("elapsed_ms").collect()]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        with pytest.raises(sweep.SweepStopped):
+            sweep.pagerank_sweep(g, (0.3, 0.1), epsilon=1e-4, progress_dir=str(tmp_path), stop_after=1)
+        spark.conf.set("spark.sql.shuffle.partitions", "5")
+        got = sweep.pagerank_sweep(g, (0.3, 0.1), epsilon=1e-4, progress_dir=str(tmp_path)).drop("elapsed_ms").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [tuple(r)[:3] + (round(r["delta_iter"], 9),) for r in got] == want
+
+
+def test_components_of_a_long_chain(spark):
+    n = 10_000
+    ids = spark.range(n)
+    edges = ids.where(f"id < {n - 1}").select((F.col("id") + 1).alias("src"), F.col("id").alias("dst"))
+    parts = propagation.weak_components(ids, edges)
+    assert parts.where("component = 0").count() == n
