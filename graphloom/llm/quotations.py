@@ -85,19 +85,25 @@ def linked_messages(messages: DataFrame, id_col: str = "message_id", text_col: s
         .where("parent is not null")
     )
     links, _ = scratch.write(found, "links")
-    # Every round doubles how far each message looks up.
-    above = links.select("id", F.col("parent").alias("top"), F.lit(1).alias("depth"))
-    while True:
-        higher = above.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        after, seen = scratch.write(
-            above.join(higher, "top", "left").select(
-                "id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                F.col("next").isNotNull().alias("moved"),
-            ), "above", [F.count_if("moved").alias("moved")],
+    # Every round doubles how far a message looks up.  Only messages that are still
+    # below another reply (``open``) take part in the next one.
+    answers = links.select(F.col("id").alias("parent"), F.lit(True).alias("open"))
+    step = links.join(answers, "parent", "left").select(
+        "id", F.col("parent").alias("top"), F.lit(1).alias("depth"), F.coalesce("open", F.lit(False)).alias("open")
+    )
+    still_open = [F.count_if("open").alias("n")]
+    current, left = scratch.write(step, "above", still_open)
+    above = current.where("not open")
+    while left["n"]:
+        higher = above.union(current.where("open")).select(
+            F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), F.col("open").alias("on")
+        )
+        step = current.where("open").join(higher, "top").select(
+            "id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("on").alias("open")
         )
-        above = after.drop("moved")
-        if not seen["moved"]:
-            break
+        current, left = scratch.write(step, "above", still_open)
+        above = above.union(current.where("not open"))
+    above = above.drop("open")
     return (
         parsed.select("id", "levels", "own_text").join(links, "id", "left").join(above, "id", "left")
         .select(F.col("id").alias(id_col), F.col("parent").alias("parent_id"), F.coalesce("top", "id").alias("conversation_id"),

@@ -130,6 +130,13 @@ def test_replies_are_linked_through_quotes(spark):
     assert (got[7]["conversation_id"], got[7]["depth"], got[7]["own_text"]) == (1, 3, "Noon.")
 
 
+def test_long_conversations_reach_their_first_message(spark):
+    # Made-up mail: each message answers the one before.
+    rows = [(0, "word 0")] + [(i, f"word {i}\n> word {i - 1}") for i in range(1, 23)]
+    got = quotations.linked_messages(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert sorted((r["message_id"], r["conversation_id"], r["depth"]) for r in got) == [(i, 0, i) for i in range(23)]
+
+
 def test_token_files_round_trip(spark, docs, texts, tmp_path):
     token_files.write_token_files(docs, str(tmp_path / "ids"), tokenizer_file(BYTES))
     got = token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("doc_id").collect()
