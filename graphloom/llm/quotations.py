@@ -4,8 +4,10 @@ A line that begins with ``>`` signs is quoted, and their number is its level.
 Taking one sign off every quoted line of a reply gives the message it answers,
 with that message's own quotes one level down.  Both texts are normalised and
 hashed, and a join on the hash links reply and original.  When quotes were cut
-at a deeper level, the outermost quoted passage alone is matched against what
-other messages say outside their quotes.
+at a deeper level, the two outermost levels are matched instead, so that an
+answer as common as "Yes." is found in the right conversation.  If that fails
+too, the outermost quoted passage alone is matched against what other messages
+say outside their quotes.
 
 Of several messages with the same text the earliest is the original, so a text
 that a third of all messages share still has one row to join.  Everything is
@@ -45,16 +47,20 @@ def parsed_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str
         kept = F.filter("lines", lambda x: x["level"] == level)
         return F.transform(kept, lambda x: F.regexp_replace(x["line"], _SIGNS, ""))
 
-    whole = F.transform("lines", lambda x: F.concat_ws(" ", x["level"], F.regexp_replace(x["line"], _SIGNS, "")))
-    quoted = F.transform(
-        F.filter("lines", lambda x: x["level"] > 0),
-        lambda x: F.concat_ws(" ", x["level"] - 1, F.regexp_replace(x["line"], _SIGNS, "")),
-    )
+    def levels(first: int, last: int | None = None) -> Column:
+        """Hash of the lines of these levels, counted from the first."""
+        kept = F.filter("lines", lambda x: x["level"] >= first if last is None else x["level"].between(first, last))
+        return _hashed(F.transform(
+            kept, lambda x: F.concat_ws(" ", x["level"] - first, F.regexp_replace(x["line"], _SIGNS, ""))
+        ))
+
+    quotes = _hashed(said(1)).isNotNull()
     return split.select(
         "id", F.trim(F.array_join(said(0), "\n")).alias("own_text"),
         F.array_max(F.transform("lines", lambda x: x["level"])).alias("levels"),
-        _hashed(whole).alias("whole"), _hashed(said(0)).alias("own"),
-        F.when(_hashed(said(1)).isNotNull(), _hashed(quoted)).alias("quoted_whole"), _hashed(said(1)).alias("quoted"),
+        levels(0).alias("whole"), levels(0, 1).alias("near"), _hashed(said(0)).alias("own"),
+        F.when(quotes, levels(1)).alias("quoted_whole"), F.when(quotes, levels(1, 2)).alias("quoted_near"),
+        _hashed(said(1)).alias("quoted"),
     )
 
 
@@ -76,12 +82,12 @@ def linked_messages(messages: DataFrame, id_col: str = "message_id", text_col: s
     def originals(key: str, name: str) -> DataFrame:
         return parsed.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"key_{name}")).agg(F.min("id").alias(name))
 
-    replies = parsed.where("quoted is not null").select("id", "quoted_whole", "quoted")
+    replies = parsed.where("quoted is not null").select("id", "quoted_whole", "quoted_near", "quoted")
     found = (
         replies.join(originals("whole", "exact"), F.col("quoted_whole") == F.col("key_exact"), "left")
+        .join(originals("near", "context"), F.col("quoted_near") == F.col("key_context"), "left")
         .join(originals("own", "passage"), F.col("quoted") == F.col("key_passage"), "left")
-        .select("id", F.coalesce(F.when(F.col("exact") < F.col("id"), F.col("exact")),
-                                 F.when(F.col("passage") < F.col("id"), F.col("passage"))).alias("parent"))
+        .select("id", F.coalesce(*(F.when(F.col(c) < F.col("id"), F.col(c)) for c in ("exact", "context", "passage"))).alias("parent"))
         .where("parent is not null")
     )
     links, _ = scratch.write(found, "links")

@@ -130,6 +130,14 @@ def test_replies_are_linked_through_quotes(spark):
     assert (got[7]["conversation_id"], got[7]["depth"], got[7]["own_text"]) == (1, 3, "Noon.")
 
 
+def test_cut_quotes_are_told_apart_by_their_context(spark):
+    # Made-up mail: two messages say "Yes.", and the last reply has lost the deepest quote.
+    rows = [(10, "Alpha?"), (11, "Yes.\n> Alpha?"), (12, "Beta?"), (13, "Really?\n> Beta?"),
+            (14, "Yes.\n> Really?\n> > Beta?"), (15, "Good.\n> Yes.\n> > Really?")]
+    got = quotations.linked_messages(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in got} == {10: None, 11: 10, 12: None, 13: 12, 14: 13, 15: 14}
+
+
 def test_long_conversations_reach_their_first_message(spark):
     # Made-up mail: each message answers the one before.
     rows = [(0, "word 0")] + [(i, f"word {i}\n> word {i - 1}") for i in range(1, 23)]
