@@ -11,7 +11,8 @@
 3. Messages to one vertex are combined with ``merge`` (an aggregate such as
    ``F.min``), and every receiver applies ``update``, an expression over
    ``state`` and ``msg``.  Vertices that receive nothing keep their state.
-4. The loop ends when a round sends no message (or after ``max_iter``).
+4. The loop ends when a round sends no message.  If messages are still sent
+   after ``max_iter`` rounds, an error is raised.
 
 All three rules are Column expressions, so they run in generated JVM code.
 Each round is two equi-joins (active sources, then destinations), one
@@ -19,6 +20,10 @@ aggregate and a left join into the state; the state is written to the
 checkpoint folder every round, observing the number of receivers in the same
 job.  When ``send`` never reads ``dst``, pass ``uses_dst=False`` to skip the
 destination join.
+
+Vertices with very many edges are hot keys of these joins.  Their edges are
+split into slices at either end (see :mod:`graphloom.operators.slicing`), and
+messages are partly merged per slice before they meet at the destination.
 """
 
 from __future__ import annotations
@@ -28,27 +33,33 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..graph import Graph
+from ..graph import Graph, GraphError
 from ..session import Scratch
+from .slicing import SlicedEdges, hot_keys, once_per_slice, slice_limit, with_slices
 
 
-def _triplet_messages(state: DataFrame, edges: DataFrame, send: Column,
-                      merge: Callable[[Column], Column], active_only: bool,
-                      uses_dst: bool) -> DataFrame:
-    src_side = state.where("active") if active_only else state
-    src = src_side.select(
-        F.col("id").alias("_src"), F.struct("id", "state").alias("src")
-    )
-    e = edges.select(
-        F.col("src").alias("_src"), F.col("dst").alias("_dst"),
-        F.struct(*edges.columns).alias("edge"),
-    )
-    t = e.join(src.hint("shuffle_hash"), "_src")
+def _edge_rows(edges: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """``(src, dst, edge)``, and ``dst_slice`` if some destinations are hot."""
+    rows = edges.select("src", "dst", F.struct(*edges.columns).alias("edge"))
+    return rows if hot is None else with_slices(rows, hot, "dst", "src", "dst_slice")
+
+
+def _senders(state: DataFrame) -> DataFrame:
+    return state.select(F.col("id").alias("src"), F.struct("id", "state").alias("sender"))
+
+
+def _merged(sent: DataFrame, state: DataFrame, hot: DataFrame | None, send: Column,
+            merge: Callable[[Column], Column], uses_dst: bool) -> DataFrame:
+    """``(id, msg)`` from edge rows that carry their ``sender``."""
+    rows = sent.withColumnRenamed("dst", "_to").withColumn("src", F.col("sender"))
     if uses_dst:
-        dst = state.select(F.col("id").alias("_dst"), F.struct("id", "state").alias("dst"))
-        t = t.join(dst, "_dst")
+        ends, keys = state.select(F.col("id").alias("_to"), F.struct("id", "state").alias("dst")), ["_to"]
+        if hot is not None:
+            ends = once_per_slice(ends, hot.withColumnRenamed("dst", "_to"), "_to", "dst_slice")
+            keys.append("dst_slice")
+        rows = rows.join(ends, keys)
     return (
-        t.select(F.col("_dst").alias("id"), send.alias("msg"))
+        rows.select(F.col("_to").alias("id"), send.alias("msg"))
         .where(F.col("msg").isNotNull())
         .groupBy("id")
         .agg(merge(F.col("msg")).alias("msg"))
@@ -56,15 +67,25 @@ def _triplet_messages(state: DataFrame, edges: DataFrame, send: Column,
 
 
 def aggregate_messages(graph: Graph, state: DataFrame, send: Column,
-                       merge: Callable[[Column], Column], uses_dst: bool = True) -> DataFrame:
+                       merge: Callable[[Column], Column], uses_dst: bool = True,
+                       scratch: Scratch | None = None) -> DataFrame:
     """One round of messages: ``(id, msg)`` for every vertex that receives one.
 
     ``state`` is ``(id, state)``.  Edges whose ends are not in ``state`` send
     nothing.
     """
-    s = state.select("id", "state", F.lit(True).alias("active"))
-    edges = graph.restricted().edges
-    return _triplet_messages(s, edges, send, merge, False, uses_dst)
+    spark = state.sparkSession
+    scratch = scratch or Scratch(spark, "messages")
+    limit = slice_limit(spark)
+    hot_src = hot_keys(graph.edges, "src", limit, scratch, "sources")
+    hot_dst = hot_keys(graph.edges, "dst", limit, scratch, "destinations") if uses_dst else None
+    edges, senders, keys = _edge_rows(graph.edges, hot_dst), _senders(state), ["src"]
+    if hot_src is not None:
+        edges = with_slices(edges, hot_src, "src", "dst", "slice")
+        senders = once_per_slice(senders, hot_src, "src", "slice")
+        keys.append("slice")
+    msgs = _merged(edges.join(senders, keys), state, hot_dst, send, merge, uses_dst)
+    return msgs if uses_dst else msgs.join(state.select("id"), "id", "left_semi")
 
 
 def pregel(graph: Graph, initial: Column, send: Column, merge: Callable[[Column], Column],
@@ -73,17 +94,20 @@ def pregel(graph: Graph, initial: Column, send: Column, merge: Callable[[Column]
     """Run the rules to a fixed point; returns ``(id, state)`` for every vertex."""
     spark = graph.vertices.sparkSession
     scratch = scratch or Scratch(spark, "pregel")
-    edges, _ = scratch.write(graph.restricted().edges, "edges")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = edges.repartition(parts, "src").persist()
+    stored, _ = scratch.write(graph.restricted().edges, "edges")
+    hot = hot_keys(stored, "dst", slice_limit(spark), scratch, "destinations") if uses_dst else None
+    edges = SlicedEdges(_edge_rows(stored, hot), scratch, "edges", stored=stored)
     try:
         state, _ = scratch.write(
             graph.vertices.select("id", initial.alias("state"), F.lit(True).alias("active")),
             "state",
         )
         rounds = 0
-        while max_iter is None or rounds < max_iter:
-            msgs = _triplet_messages(state, edges, send, merge, rounds > 0, uses_dst)
+        while True:
+            if max_iter is not None and rounds >= max_iter:
+                raise GraphError(f"messages are still sent after {max_iter} rounds")
+            sent = edges.join(_senders(state.where("active")))
+            msgs = _merged(sent, state, hot, send, merge, uses_dst)
             nxt = state.select("id", "state").join(msgs, "id", "left").select(
                 "id",
                 F.when(F.col("msg").isNotNull(), update).otherwise(F.col("state")).alias("state"),
@@ -96,7 +120,6 @@ def pregel(graph: Graph, initial: Column, send: Column, merge: Callable[[Column]
             state = new_state
             rounds += 1
             if not metrics["receivers"]:
-                break
-        return state.select("id", "state")
+                return state.select("id", "state")
     finally:
-        edges.unpersist()
+        edges.release()

@@ -45,7 +45,7 @@ def _better(best: str) -> tuple[Callable[..., Column], Callable[[Column, Column]
 def _edge_table(edges: DataFrame, scratch: Scratch) -> SlicedEdges:
     """Edges written once and cached hash-partitioned by ``src``."""
     stored, _ = scratch.write(edges, "edges")
-    return SlicedEdges(stored, scratch, "edges")
+    return SlicedEdges(stored, scratch, "edges", stored=stored)
 
 
 def propagate(

@@ -135,7 +135,7 @@ class RankGraph:
         most = (metrics["most"] or 0) + (1 if pad else 0)
         # W is cached partitioned by src (sources with very many edges are
         # split into slices), so shuffled joins only move the rank table.
-        self.edges = SlicedEdges(stored.drop("outdeg"), scratch, "weights", most_edges=most)
+        self.edges = SlicedEdges(stored.drop("outdeg"), scratch, "weights", most_edges=most, stored=stored)
         self.w = self.edges.df
 
     def external(self, df: DataFrame, columns: tuple[str, ...] = ("id",)) -> DataFrame:
@@ -215,19 +215,27 @@ def _initial_state(rg: RankGraph, columns: list[str]) -> DataFrame:
 def pagerank_scores(graph: Graph, reset_prob: float = 0.1, max_iter: int = 35,
                     scratch: Scratch | None = None, every: int = 10) -> DataFrame:
     """``(id, pagerank)`` for every vertex; the ranks sum to the vertex count."""
+    return rank_snapshots(graph, (max_iter,), reset_prob, scratch, every)[0]
+
+
+def rank_snapshots(graph: Graph, rounds: tuple[int, ...], reset_prob: float = 0.1,
+                   scratch: Scratch | None = None, every: int = 10) -> list[DataFrame]:
+    """The ranks after each of the increasing numbers of ``rounds``, from one run."""
     _check_reset_prob(reset_prob)
-    if max_iter <= 0:
-        raise GraphError(f"max_iter must be positive, got {max_iter}")
+    if any(b <= a for a, b in zip((0, *rounds), rounds, strict=False)):
+        raise GraphError(f"numbers of rounds must be positive and increasing, got {rounds}")
     scratch = scratch or Scratch(graph.vertices.sparkSession, "pagerank")
     rg = RankGraph(graph, scratch)
     try:
-        final, metrics = run_rounds(
-            rg, _initial_state(rg, ["x"]), {"x": reset_prob}, max_iter, every,
-            observe=[F.sum("x").alias("s")],
-        )
+        state, taken = _initial_state(rg, ["x"]), []
+        for before, k in zip((0, *rounds), rounds, strict=False):
+            state, metrics = run_rounds(
+                rg, state, {"x": reset_prob}, k - before, every, observe=[F.sum("x").alias("s")]
+            )
+            taken.append(rescaled(state, {"x": "pagerank"}, rg.n, {"x": metrics["s"]}))
     finally:
         rg.release()
-    return rg.external(rescaled(final, {"x": "pagerank"}, rg.n, {"x": metrics["s"]}))
+    return [rg.external(ranks) for ranks in taken]
 
 
 def rescaled(state: DataFrame, columns: dict[str, str], n: int,
@@ -251,26 +259,6 @@ def pagerank(graph: Graph, reset_prob: float = 0.1, max_iter: int = 35) -> Graph
     return Graph(graph.vertices.join(scores, "id", "left"), edge_weights(graph))
 
 
-def _broadcast_limit(spark) -> int:
-    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    digits = "".join(ch for ch in str(value) if ch.isdigit() or ch == "-")
-    try:
-        limit = int(digits)
-    except ValueError:
-        return 10 * 1024 * 1024
-    unit = str(value).strip().lower()
-    for suffix, scale in (("kb", 1 << 10), ("mb", 1 << 20), ("gb", 1 << 30), ("k", 1 << 10),
-                          ("m", 1 << 20), ("g", 1 << 30), ("b", 1)):
-        if unit.endswith(suffix):
-            return limit * scale
-    return limit
-
-
-# Bytes per row of the weighted edge table held in a broadcast hash relation
-# (two longs, a double, a flag and the hash map's own overhead).
-_W_ROW_BYTES = 48
-
-
 def personalized_pagerank(graph: Graph, sources: DataFrame, reset_prob: float = 0.5,
                           max_iter: int = 10, every: int = 5, block: int = 16,
                           scratch: Scratch | None = None) -> DataFrame:
@@ -288,18 +276,14 @@ def personalized_pagerank(graph: Graph, sources: DataFrame, reset_prob: float =
     the block, so a round moves one row per block and edge instead of one per
     source and edge.  Blocks hash evenly over the cluster.
 
-    Two plans compute the same numbers.  When the weighted edge table is
-    measured to fit the session's broadcast limit, it is broadcast and the
-    state stays partitioned by block: each task advances whole blocks and no
-    round shuffles at all.  Otherwise the state is keyed by (block, vertex)
-    and every round is a shuffled join and aggregate, like PageRank.
+    Every round is a join and an aggregate on (block, vertex), like PageRank.
     """
     _check_reset_prob(reset_prob)
     if max_iter <= 0:
         raise GraphError(f"max_iter must be positive, got {max_iter}")
     spark = graph.vertices.sparkSession
     scratch = scratch or Scratch(spark, "personalized")
-    rg = RankGraph(graph, scratch, pad=True)
+    rg = RankGraph(graph, scratch, pad=False)
     try:
         src = rg.internal(sources.select("id").distinct())
         src, m = scratch.write(src, "sources", [F.count(F.lit(1)).alias("n")])
@@ -312,64 +296,35 @@ def personalized_pagerank(graph: Graph, sources: DataFrame, reset_prob: float =
             "slot", F.row_number().over(Window.partitionBy("blk").orderBy("source")) - 1
         )
         slots, m = scratch.write(slots, "slots", [F.max("slot").alias("w")])
-        width = int(m["w"]) + 1 if m["w"] is not None else 0
+        if m["w"] is None:
+            none = rg.ids.where(F.lit(False))
+            return rg.external(none.select(F.col("id").alias("source"), "id", F.lit(0.0).alias("pagerank")),
+                               ("source", "id"))
+        width = int(m["w"]) + 1
         cols = [f"x{j}" for j in range(width)]
-        w_rows = rg.edges.rows
-        local = w_rows * _W_ROW_BYTES <= _broadcast_limit(spark)
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
         def seeded(value: float) -> DataFrame:
             return slots.select(
-                "blk", F.col("source").alias("id"), F.col("slot").alias("home"),
+                "blk", F.col("source").alias("id"),
                 *[F.when(F.col("slot") == j, F.lit(value)).otherwise(F.lit(0.0)).alias(c)
                   for j, c in enumerate(cols)],
             )
 
         keep = F.lit(1.0 - reset_prob) * F.col("w")
-        if local:
-            w_all = F.broadcast(rg.w)
-
-            def advance_blocks(state: DataFrame) -> DataFrame:
-                msgs = state.withColumnRenamed("id", "src").join(w_all, "src").select(
-                    "blk", F.col("dst").alias("id"),
-                    F.when(F.col("pad"), F.col("home")).alias("home"),
-                    *[(F.col(c) * keep).alias(c) for c in cols],
-                )
-                summed = msgs.groupBy("blk", "id").agg(
-                    F.max("home").alias("home"), *[F.sum(c).alias(c) for c in cols]
-                )
-                return summed.select(
-                    "blk", "id", "home",
-                    *[(F.col(c) + F.when(F.col("home") == j, F.lit(reset_prob)).otherwise(F.lit(0.0))).alias(c)
-                      for j, c in enumerate(cols)],
-                )
-
-            state = seeded(1.0).repartition(parts, "blk")
-        else:
-            restart = seeded(reset_prob).drop("home")
-
-            def advance_blocks(state: DataFrame) -> DataFrame:
-                msgs = rg.edges.join(state.withColumnRenamed("id", "src")).where(
-                    ~F.col("pad")
-                ).select(
-                    "blk", F.col("dst").alias("id"), *[(F.col(c) * keep).alias(c) for c in cols]
-                )
-                return (
-                    msgs.unionByName(restart)
-                    .groupBy("blk", "id")
-                    .agg(*[F.sum(c).alias(c) for c in cols])
-                )
-
-            state = seeded(1.0).drop("home")
+        restart = seeded(reset_prob)
+        state = seeded(1.0)
         written = None
         for k in range(1, max_iter + 1):
-            state = advance_blocks(state)
+            msgs = rg.edges.join(state.withColumnRenamed("id", "src")).select(
+                "blk", F.col("dst").alias("id"), *[(F.col(c) * keep).alias(c) for c in cols]
+            )
+            state = msgs.unionByName(restart).groupBy("blk", "id").agg(*[F.sum(c).alias(c) for c in cols])
             if k % every == 0 or k == max_iter:
-                table, _ = scratch.write(state, "ppr")
+                state, _ = scratch.write(state, "ppr")
                 scratch.release(written)
-                written = table
-                state = table.repartition(parts, "blk") if local else table
-        totals = state.groupBy("blk").agg(*[F.sum(c).alias(f"t{c}") for c in cols])
+                written = state
+        # One row per block, written so that its size is known before the join.
+        totals, _ = scratch.write(state.groupBy("blk").agg(*[F.sum(c).alias(f"t{c}") for c in cols]), "totals")
         scaled = state.join(totals, "blk").select(
             "blk", "id",
             # A slot that no source fills sums to 0 and yields no row.

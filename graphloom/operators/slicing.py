@@ -36,36 +36,55 @@ def slice_limit(spark: SparkSession) -> int:
     return int(value) if value else DEFAULT_SLICE_EDGES
 
 
+def hot_keys(edges: DataFrame, key: str, limit: int, scratch: Scratch, name: str) -> DataFrame | None:
+    """``(key, slices)`` of every vertex with more than ``limit`` edges at its
+    ``key`` end, written once; None when there is no such vertex."""
+    counts = edges.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit)
+    slices = F.ceil(F.col("_n") / F.lit(limit)).cast("int").alias("slices")
+    hot, metrics = scratch.write(counts.select(key, slices), f"{name}-hot", [F.count(F.lit(1)).alias("n")])
+    if metrics["n"]:
+        return hot
+    scratch.release(hot)
+    return None
+
+
+def with_slices(edges: DataFrame, hot: DataFrame, key: str, other: str, column: str) -> DataFrame:
+    """The edges with their slice in ``column``, a hash of the ``other`` end."""
+    slice_no = F.when(F.col("slices").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(other), F.col("slices"))
+    ).cast("int")
+    return edges.join(hot, key, "left").select(*edges.columns, slice_no.alias(column))
+
+
+def once_per_slice(state: DataFrame, hot: DataFrame, key: str, column: str) -> DataFrame:
+    """The state rows, those of hot vertices repeated for each of their slices."""
+    slices = F.sequence(F.lit(0), F.coalesce(F.col("slices"), F.lit(1)) - 1)
+    return state.join(hot, key, "left").select(*state.columns, F.explode(slices).alias(column))
+
+
 class SlicedEdges:
     """A written edge table, cached hash-partitioned by ``src`` (and
     ``slice`` when some source is hot)."""
 
     def __init__(self, edges: DataFrame, scratch: Scratch, name: str = "edges",
-                 limit: int | None = None, most_edges: int | None = None):
+                 limit: int | None = None, most_edges: int | None = None,
+                 stored: DataFrame | None = None):
         """``most_edges``, when the caller already knows it, bounds the edges
-        of any one source; at or below ``limit`` no source is counted."""
+        of any one source; at or below ``limit`` no source is counted.
+        ``stored`` is the scratch table behind ``edges``; :meth:`release`
+        removes it."""
         spark = scratch.spark
         limit = limit or slice_limit(spark)
+        self.scratch = scratch
+        self.tables = [stored]
         self.hot = None
-        self.sliced = False
+        self.keys = ["src"]
         if most_edges is None or most_edges > limit:
-            counts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_n"))
-            hot = counts.where(F.col("_n") > limit).select(
-                "src", F.ceil(F.col("_n") / F.lit(limit)).cast("int").alias("slices")
-            )
-            self.hot, metrics = scratch.write(hot, f"{name}-hot", [F.count(F.lit(1)).alias("n")])
-            self.sliced = bool(metrics["n"])
-        if self.sliced:
-            slice_no = F.when(F.col("slices").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64("dst"), F.col("slices"))
-            ).cast("int")
-            tagged = edges.join(self.hot, "src", "left").select(
-                *edges.columns, slice_no.alias("slice")
-            )
-            edges, _ = scratch.write(tagged, f"{name}-sliced")
+            self.hot = hot_keys(edges, "src", limit, scratch, name)
+        if self.hot is not None:
+            edges, _ = scratch.write(with_slices(edges, self.hot, "src", "dst", "slice"), f"{name}-sliced")
+            self.tables += [self.hot, edges]
             self.keys = ["src", "slice"]
-        else:
-            self.keys = ["src"]
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.df = edges.repartition(parts, *self.keys).persist()
         # Fill the cache now: until it is filled the planner does not know
@@ -79,15 +98,12 @@ class SlicedEdges:
         The state is the build side of a shuffled hash join, so the cached
         edges stay where they are and are never sorted.
         """
-        if self.sliced:
-            fanned = state.join(self.hot, "src", "left")
-            state = fanned.select(
-                *state.columns,
-                F.explode(
-                    F.sequence(F.lit(0), F.coalesce(F.col("slices"), F.lit(1)) - 1)
-                ).alias("slice"),
-            )
+        if self.hot is not None:
+            state = once_per_slice(state, self.hot, "src", "slice")
         return self.df.join(state.hint("shuffle_hash"), self.keys)
 
     def release(self) -> None:
+        """Drop the cached edges and the tables behind them."""
         self.df.unpersist()
+        for table in self.tables:
+            self.scratch.release(table)

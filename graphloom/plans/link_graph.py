@@ -62,6 +62,11 @@ class LinkGraph:
     def read(cls, spark: SparkSession, folder: str) -> LinkGraph:
         return cls(*read_line_tables(spark, folder))
 
+    @classmethod
+    def from_text(cls, spark: SparkSession, articles: str, links: str) -> LinkGraph:
+        """The link graph of two headerless tab-separated text files (or folders of them)."""
+        return cls(L.read_lines(spark, articles), L.read_lines(spark, links))
+
     @property
     def vertex_rows(self) -> DataFrame:
         return L.parse_vertex_lines(self.article_lines)
@@ -92,14 +97,31 @@ class LinkGraph:
 
 # ------------------------------------------------------------------ parsing
 
-def read_article_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(line_no, id, title)`` for every well-formed vertex line."""
-    return LinkGraph.read(spark, folder).vertex_rows
+def _set_aside(malformed: DataFrame, path: str | None) -> str:
+    """Write the lines that cannot be split to ``path``, or to a fresh folder."""
+    path = path or scratch_folder(malformed.sparkSession, "quarantine")
+    malformed.write.mode("overwrite").parquet(path)
+    return path
 
 
-def read_link_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(line_no, src, dst, relationship)`` for every well-formed edge line."""
-    return LinkGraph.read(spark, folder).edge_rows
+def read_article_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """``(line_no, id, title)`` for every well-formed vertex line.
+
+    Lines without a tab are written to ``quarantine`` as (file, line_no, line).
+    """
+    lg = LinkGraph.read(spark, folder)
+    _set_aside(L.malformed_lines(article_lines=lg.article_lines), quarantine)
+    return lg.vertex_rows
+
+
+def read_link_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """``(line_no, src, dst, relationship)`` for every well-formed edge line.
+
+    Lines without a tab are written to ``quarantine`` as (file, line_no, line).
+    """
+    lg = LinkGraph.read(spark, folder)
+    _set_aside(L.malformed_lines(link_lines=lg.link_lines), quarantine)
+    return lg.edge_rows
 
 
 def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,9 +207,8 @@ def degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def top_linked_articles(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` articles with the most in-links in the rank graph."""
     lg = LinkGraph.read(spark, folder)
-    d = _vertex_degrees(lg).join(lg.titles, "id")
-    top = ranking.top_ranked(d, k, rank="in_degree", key="id")
-    return top.select("position", "id", "title", "in_degree")
+    top = ranking.top_ranked(_vertex_degrees(lg), k, rank="in_degree", key="id")
+    return _titled(lg, top.select("position", "id", "in_degree")).select("position", "id", "title", "in_degree")
 
 
 def sink_vertices(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,6 +260,12 @@ def link_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ ranking
 
+def _titled(lg: LinkGraph, top: DataFrame) -> DataFrame:
+    """A top-k table of articles with their titles; only its k ids are looked up."""
+    lines = lg.vertex_rows.join(F.broadcast(top), "id")
+    return lines.groupBy(*top.columns).agg(F.min_by("title", "line_no").alias("title"))
+
+
 def _pagerank(lg: LinkGraph, reset_prob: float, max_iter: int) -> DataFrame:
     scores = ranking.pagerank_scores(lg.graph(), reset_prob, max_iter)
     return lg.titles.join(scores, "id").select("id", "title", "pagerank")
@@ -251,8 +278,8 @@ def pagerank(spark: SparkSession, folder: str, reset_prob: float = 0.1,
 
 
 def _top_pagerank(lg: LinkGraph, k: int, reset_prob: float, max_iter: int) -> DataFrame:
-    top = ranking.top_ranked(_pagerank(lg, reset_prob, max_iter), k)
-    return top.select("position", "id", "title", "pagerank")
+    top = ranking.top_ranked(ranking.pagerank_scores(lg.graph(), reset_prob, max_iter), k)
+    return _titled(lg, top).select("position", "id", "title", "pagerank")
 
 
 def top_pagerank(spark: SparkSession, folder: str, k: int = 20, reset_prob: float = 0.1,
@@ -299,9 +326,7 @@ def rank_l2_distance(spark: SparkSession, folder: str, a_rounds: int = 30,
                      b_rounds: int = 35, reset_prob: float = 0.1) -> DataFrame:
     """Distance between the ranks after ``a_rounds`` and ``b_rounds`` rounds."""
     g = LinkGraph.read(spark, folder).graph()
-    a = ranking.pagerank_scores(g, reset_prob, a_rounds)
-    b = ranking.pagerank_scores(g, reset_prob, b_rounds)
-    return ranking.l2_distance(a, b)
+    return ranking.l2_distance(*ranking.rank_snapshots(g, (a_rounds, b_rounds), reset_prob))
 
 
 def link_pagerank_convergence(spark: SparkSession, folder: str,
@@ -384,27 +409,26 @@ class LinkRankResult:
     malformed: DataFrame
 
 
-def run_link_rank_job(spark: SparkSession, folder: str,
-                      sweep_path: str | None = None) -> LinkRankResult:
-    """The whole link-graph ranking job.
+def run_link_rank_job(spark: SparkSession, lg: LinkGraph, sweep_path: str | None = None,
+                      quarantine: str | None = None) -> LinkRankResult:
+    """The whole link-graph ranking job, from line tables or text files.
 
-    Sets aside lines without a tab, reports the largest out-degree and the
-    vertex row count, runs the reset-probability sweep and writes its log to
-    ``sweep_path`` (replacing it), and ranks the graph with reset
-    probability 0.1 for 35 rounds.  ``top`` holds the 20 best-ranked
+    Writes lines without a tab to ``quarantine``, reports the largest
+    out-degree and the vertex row count, runs the reset-probability sweep and
+    writes its log to ``sweep_path`` (replacing it), and ranks the graph with
+    reset probability 0.1 for 35 rounds.  ``top`` holds the 20 best-ranked
     articles.
     """
-    lg = LinkGraph.read(spark, folder)
+    malformed = spark.read.parquet(_set_aside(lg.malformed(), quarantine))
     stats = _stats(lg)
     stats.show()
     sweep = _write_sweep(spark, lg, sweep_path or scratch_folder(spark, "sweep-log"))
-    top = _top_pagerank(lg, 20, 0.1, 35)
-    return LinkRankResult(stats, sweep, top, lg.malformed())
+    return LinkRankResult(stats, sweep, _top_pagerank(lg, 20, 0.1, 35), malformed)
 
 
 def link_rank_job(spark: SparkSession, folder: str, sweep_path: str | None = None) -> DataFrame:
     """The whole ranking job; returns its top 20 (see :func:`run_link_rank_job`)."""
-    return run_link_rank_job(spark, folder, sweep_path).top
+    return run_link_rank_job(spark, LinkGraph.read(spark, folder), sweep_path).top
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:

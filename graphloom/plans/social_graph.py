@@ -17,6 +17,7 @@ from ..functions.scalars import one_row
 from ..graph import Graph
 from ..operators import degrees as deg
 from ..operators import ranking
+from ..session import Scratch
 
 DEFAULT_HUB = "u0000000000000001"
 
@@ -60,14 +61,22 @@ def social_graph(spark: SparkSession, folder: str) -> Graph:
     return SocialGraph.read(spark, folder).graph()
 
 
-def social_graph_show_job(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
-    """Build the graph, print its vertex and edge tables, return the vertices.
-
-    The edge table, with all attributes, is :func:`graph_edges`.
-    """
+def run_social_graph_show_job(spark: SparkSession, folder: str, rows: int = 20) -> Graph:
+    """Build the graph and print the first rows of its two tables; returns both, whole."""
     g = social_graph(spark, folder)
     g.vertices.show(rows, truncate=False)
     g.edges.show(rows, truncate=False)
+    return g
+
+
+def social_graph_show_job(spark: SparkSession, folder: str, edges: str | None = None) -> DataFrame:
+    """The vertex table of :func:`run_social_graph_show_job`.
+
+    The edge table is written to ``edges``, or to a fresh folder under the
+    checkpoint root.
+    """
+    g = run_social_graph_show_job(spark, folder)
+    g.edges.write.mode("overwrite").parquet(edges or Scratch(spark, "social-graph").new_path("edges"))
     return g.vertices
 
 

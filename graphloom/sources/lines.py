@@ -16,7 +16,7 @@ runs inside generated code and scales with the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TAB = "\t"
@@ -97,14 +97,20 @@ def reject_malformed(lines: DataFrame, file: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files into a raw line table ``(line_no, line)``.
 
-    ``line_no`` increases in file order (files in name order, then by
-    position), with gaps between input splits.  Lines are read verbatim: no
-    field splitting, trimming or blank-line skipping, unlike the CSV reader.
+    Lines are numbered from 1, through all files in path order.  They are read
+    verbatim: no field splitting, trimming or blank-line skipping, unlike the
+    CSV reader.  A first pass counts the lines of each input split, as Spark
+    reads splits in an order of its own.
     """
-    df = spark.read.text(path).select(F.col("value").alias("line"))
-    # monotonically_increasing_id is increasing within and across partitions,
-    # and partitions of a text scan follow file order.
-    return df.select(F.monotonically_increasing_id().alias("line_no"), "line")
+    rows = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"),
+    )
+    splits = rows.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
+    # One row per input split, so numbering them in one task is cheap.
+    through = F.sum("n").over(Window.orderBy("file", "block"))
+    shifts = splits.select("file", "block", (through - F.col("n") - F.col("first") + 1).alias("shift"))
+    return rows.join(shifts, ["file", "block"]).select((F.col("at") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_vertex_file(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:

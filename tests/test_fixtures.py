@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphloom.graph import Graph, GraphError
-from graphloom.operators import degrees, labels, paths, propagation, ranking
+from graphloom.operators import degrees, labels, messaging, paths, propagation, ranking
 from graphloom.operators.slicing import SLICE_EDGES_CONF
 from graphloom.operators.sweep import pagerank_sweep
 
@@ -307,3 +307,40 @@ def test_sweep_snapshot_equals_fresh_run(spark):
     rows = {(r["reset_prob"], r["iter"]): r for r in pagerank_sweep(g, (0.05,)).collect()}
     d = sum((ranks10[k] - ranks5[k]) ** 2 for k in ranks10) ** 0.5
     assert rows[(0.05, 1)]["delta_iter"] == pytest.approx(d, abs=1e-9)
+
+
+def test_messages_of_sliced_hubs(spark):
+    # Vertex 1 has most out-edges and vertex 2 most in-edges; 99 is no vertex.
+    v = spark.createDataFrame([(i, (i * 7) % 11) for i in range(1, 13)], "id long, value int")
+    pairs = [(1, d) for d in range(2, 13)] + [(s, 2) for s in range(3, 13)] + [(2, 1), (2, 2), (99, 2), (1, 99), (None, 2)]
+    g = Graph(v, spark.createDataFrame(pairs, "src long, dst long"))
+    values = {i: (i * 7) % 11 for i in range(1, 13)}
+    want = {}
+    for s, d in pairs:
+        if s in values and d in values and values[s] > values[d]:
+            want[d] = max(values[s], want.get(d, 0))
+    send = F.when(F.col("src.state") > F.col("dst.state"), F.col("src.state"))
+    state = v.select("id", F.col("value").alias("state"))
+    spark.conf.set(SLICE_EDGES_CONF, "3")
+    try:
+        one = messaging.aggregate_messages(g, state, send, F.max)
+        blind = messaging.aggregate_messages(g, state, F.col("src.state"), F.max, uses_dst=False)
+        last = messaging.pregel(g, F.col("value"), send, F.max, F.greatest("state", "msg"))
+        assert as_dict(one) == want
+        assert set(as_dict(blind)) == set(values)
+        assert as_dict(last) == as_dict(propagation.max_value_propagation(v, g.restricted().edges))
+    finally:
+        spark.conf.unset(SLICE_EDGES_CONF)
+    with pytest.raises(GraphError, match="still sent"):
+        messaging.pregel(g, F.col("value"), send, F.max, F.greatest("state", "msg"), max_iter=1)
+
+
+def test_personalized_pagerank_without_known_sources(spark):
+    unknown = spark.createDataFrame([("nobody",)], "id string")
+    got = ranking.personalized_pagerank(social(spark), unknown)
+    assert got.columns == ["source", "id", "pagerank"] and got.count() == 0
+
+
+def test_snapshots_of_one_run_equal_separate_runs(spark):
+    for ranks, k in zip(ranking.rank_snapshots(social(spark), (3, 7)), (3, 7), strict=True):
+        assert as_dict(ranks) == pytest.approx(as_dict(ranking.pagerank_scores(social(spark), 0.1, k)))
