@@ -186,6 +186,27 @@ def test_licences_are_stated_or_inherited(spark):
     assert got == {1: ("MIT", "a/LICENSE"), 2: ("MIT", "a"), 3: ("Proprietary", "a/b/d.txt"), 4: (None, None), 5: (None, None), 6: ("MIT", "a")}
 
 
+def test_whole_licence_texts_and_headers_are_found(spark):
+    full = {}
+    for name, text in licences.full_texts():
+        full.setdefault(name, text)
+    header = dict(licences.HEADERS)
+    code = "\n".join(f"value_{i} = call_{i % 7}(value_{i - 1})" for i in range(300))
+
+    def comment(text, sign):
+        parts = text.split()
+        return "\n".join(f"{sign} {' '.join(parts[i : i + 9])}" for i in range(0, len(parts), 9))
+
+    notice = "Copyright (c) 2020, Some Authors\nAll rights reserved.\n\n"
+    rows = [(name, notice + text) for name, text in full.items()]
+    rows += [(name, "import x\n" + comment(text, sign) + "\n" + code) for name, text in header.items() for sign in ("#", "//", " *")]
+    rows += [("BSD-3-Clause", comment(notice + full["BSD-3-Clause"].replace("copyright holder nor", "University nor"), "#") + "\n" + code)]
+    rows += [("Proprietary", notice + code), (None, code)]
+    files = spark.createDataFrame([(i, f"d{i}/LICENSE", text) for i, (_, text) in enumerate(rows)], "doc_id long, path string, text string")
+    got = {r["doc_id"]: r["licence"] for r in licences.file_licences(files).collect()}
+    assert [got[i] for i in range(len(rows))] == [name for name, _ in rows]
+
+
 def test_quality_on_rows_held_out(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
