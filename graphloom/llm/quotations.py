@@ -9,18 +9,22 @@ answer as common as "Yes." is found in the right conversation.  If that fails
 too, the outermost quoted passage alone is matched against what other messages
 say outside their quotes.
 
-Of several messages with the same text the earliest is the original, so a text
-that a third of all messages share still has one row to join.  Everything is
-Spark SQL.
+Of several messages with the same text, a reply answers the latest one before it.
+Messages are dealt into ranges of ids, and each range is searched by itself, so
+a text that a third of all messages share is spread over tasks.  Everything is Spark
+SQL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.session import Scratch
 
+#: Most messages in one range of ids, about.
+RANGE_ROWS = 1 << 16
+
 _SIGNS = r"^(?:> ?)*+"
 
 
@@ -64,11 +68,41 @@ def parsed_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str
     )
 
 
+def _latest_originals(parsed: DataFrame, scratch: Scratch) -> DataFrame:
+    """(id, parent) of the replies whose original is found: the latest earlier message
+    with the whole quoted text, else with its two outermost levels, else with the
+    outermost passage."""
+    spark = parsed.sparkSession
+    ways = [("whole", "quoted_whole"), ("near", "quoted_near"), ("own", "quoted")]
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), parsed.count() // RANGE_ROWS + 1)
+    # The partitions are in the order of ids, so their numbers are too.
+    dealt, _ = scratch.write(
+        parsed.select("id", *(c for way in ways for c in way)).repartitionByRange(ranges, "id").withColumn("range", F.spark_partition_id()),
+        "ranges",
+    )
+    entries = dealt.select("id", "range", F.explode(F.array(*(
+        F.struct(F.lit(i).alias("way"), F.col(column).alias("key"), F.lit(column == said).alias("original"))
+        for i, (said, quoted) in enumerate(ways) for column in (said, quoted)
+    ))).alias("e")).select("id", "range", "e.*").where("key is not null")
+    said = F.when(F.col("original"), F.col("id"))
+    group = ["way", "key", "range"]
+    # A message that quotes its own words comes as a reply first, so it isn't its own original.
+    so_far = Window.partitionBy(*group).orderBy("id", "original").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    replies = entries.withColumn("within", F.last(said, ignorenulls=True).over(so_far)).where("not original")
+    ranges_before = Window.partitionBy("way", "key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        entries.groupBy(*group).agg(F.max(said).alias("last"))
+        .withColumn("before", F.last("last", ignorenulls=True).over(ranges_before)).where("before is not null").drop("last")
+    )
+    found = replies.join(carried, group, "left").withColumn("parent", F.coalesce("within", "before")).where("parent is not null")
+    return found.groupBy("id").agg(F.min_by("parent", "way").alias("parent"))
+
+
 def linked_messages(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """Messages in conversations, in the order of replies.
 
     Ids must grow with time, since a message only answers earlier ones.  Returns
-    the id, ``parent_id`` (the message it quotes, null if there is none),
+    the id, ``parent_id`` (the latest message that it quotes, null if there is none),
     ``conversation_id`` (the first message above it), ``depth`` (replies from
     there), ``levels`` and ``own_text``.  Ordering by conversation_id, depth and
     id gives each conversation from its start.  Rows with a null id are left
@@ -78,19 +112,7 @@ def linked_messages(messages: DataFrame, id_col: str = "message_id", text_col: s
     parsed, _ = scratch.write(
         parsed_quotes(messages.where(F.col(id_col).isNotNull()), id_col, text_col).dropDuplicates(["id"]), "parsed"
     )
-
-    def originals(key: str, name: str) -> DataFrame:
-        return parsed.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"key_{name}")).agg(F.min("id").alias(name))
-
-    replies = parsed.where("quoted is not null").select("id", "quoted_whole", "quoted_near", "quoted")
-    found = (
-        replies.join(originals("whole", "exact"), F.col("quoted_whole") == F.col("key_exact"), "left")
-        .join(originals("near", "context"), F.col("quoted_near") == F.col("key_context"), "left")
-        .join(originals("own", "passage"), F.col("quoted") == F.col("key_passage"), "left")
-        .select("id", F.coalesce(*(F.when(F.col(c) < F.col("id"), F.col(c)) for c in ("exact", "context", "passage"))).alias("parent"))
-        .where("parent is not null")
-    )
-    links, _ = scratch.write(found, "links")
+    links, _ = scratch.write(_latest_originals(parsed, scratch), "links")
     # Every round doubles how far a message looks up.  Only messages that are still
     # below another reply (``open``) take part in the next one.
     answers = links.select(F.col("id").alias("parent"), F.lit(True).alias("open"))

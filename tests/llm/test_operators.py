@@ -138,6 +138,15 @@ def test_cut_quotes_are_told_apart_by_their_context(spark):
     assert {r["message_id"]: r["parent_id"] for r in got} == {10: None, 11: 10, 12: None, 13: 12, 14: 13, 15: 14}
 
 
+def test_replies_answer_the_latest_message_with_the_quoted_text(spark):
+    # Made-up mail: every conversation opens with the same greeting, and one message repeats what it quotes.
+    rows = [row for i in range(0, 400, 2) for row in ((i, "Hi"), (i + 1, f"Question {i}?\n> Hi"))]
+    rows += [(900, "Late?\n> Hi"), (901, "Hi\n> Hi"), (902, "So?\n> Question 0?\n> > Hi")]
+    got = quotations.linked_messages(spark.createDataFrame(rows, "message_id long, text string").repartition(5)).collect()
+    want = {i: i - 1 if i % 2 else None for i in range(400)} | {900: 398, 901: 398, 902: 1}
+    assert {r["message_id"]: r["parent_id"] for r in got} == want
+
+
 def test_long_conversations_reach_their_first_message(spark):
     # Made-up mail: each message answers the one before.
     rows = [(0, "word 0")] + [(i, f"word {i}\n> word {i - 1}") for i in range(1, 23)]
