@@ -8,7 +8,7 @@ of them can give it away even after it is masked, so the corpus says how much:
   it within a few words of the entity.  Copies of a passage count once.
 * The disclosure of entity e by word w is their pointwise mutual information
   over the information of e, ``log(n_ew N / (n_e n_w)) / log(N / n_e)``, where
-  N is the number of documents, n_e the passages around e and n_w the documents
+  N is the number of different texts, n_e the passages around e and n_w the texts
   that hold w.  It is 1 if w occurs only beside e (Sanchez and Batet,
   "C-sanitized: a privacy model for document redaction and sanitization").
 
@@ -110,6 +110,16 @@ def _small(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
+def _different(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row of each text that isn't null.  Only texts with copies are moved."""
+    rows = texts.where("text is not null").select("text", F.struct(F.xxhash64("text"), F.length("text")).alias("hash"))
+    copied, counted = scratch.write(
+        rows.groupBy("hash").agg(F.count("hash").alias("n")).where("n > 1").select("hash"), "copied", [F.count("hash").alias("n")]
+    )
+    copied = _small(copied, counted["n"])
+    return rows.join(copied, "hash", "left_anti").union(rows.join(copied, "hash", "left_semi").dropDuplicates(["hash"])).select("text")
+
+
 def disclosing_terms(texts: DataFrame, scratch: Scratch, generalise: float, support: int) -> tuple[DataFrame, int]:
     """(id, terms) of the documents that hold a disclosing term, and their number.
 
@@ -130,8 +140,9 @@ def disclosing_terms(texts: DataFrame, scratch: Scratch, generalise: float, supp
     )
     pairs, _ = scratch.write(pairs, "pairs")
     words = texts.select("id", F.explode(_words(F.col("text"))).alias("term"))
-    spread = words.groupBy("term").agg(F.count("term").alias("documents"))
-    total = F.lit(float(max(texts.count(), 2)))
+    different = _different(texts, scratch)
+    spread = different.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("term").alias("documents"))
+    total = F.lit(float(max(different.count(), 2)))
     disclosure = F.log(F.col("together") * total / (F.col("passages") * F.col("documents"))) / F.log(
         F.greatest(total / F.col("passages"), F.lit(2.0))
     )

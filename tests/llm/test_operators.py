@@ -105,6 +105,13 @@ def test_personal_data_is_found_and_masked(spark):
     assert got[10]["sanitised_text"] == "plain text number 0"
 
 
+def test_copies_do_not_hide_disclosing_words(spark):
+    # Made-up address and name: three texts, each copied 50 times.
+    texts = [f"{w} Zanzibert wrote to jo@example.com" for w in ("once", "twice", "often")] * 50 + [f"plain text number {i}" for i in range(100)]
+    rows = sanitise.sanitised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(rows) == 250 and not any("Zanzibert" in r["sanitised_text"] for r in rows)
+
+
 def test_counts_after_edits_match_a_full_count(spark, docs, texts):
     rng = random.Random(5)
     edits = [(i, s := rng.randrange(0, len(t or "") + 1), s + rng.randrange(0, 30), rng.choice([" new words", "", "\n", "x", " "]))
