@@ -4,13 +4,13 @@ E-mail addresses, IP addresses, card numbers and phone numbers are found by
 pattern.  They are the protected entities.  Words that keep company with one
 of them can give it away even after it is masked, so the corpus says how much:
 
-* A word's company with an entity is the number of different passages that hold
-  it within a few words of the entity.  Copies of a passage count once.
 * The disclosure of entity e by word w is their pointwise mutual information
   over the information of e, ``log(n_ew N / (n_e n_w)) / log(N / n_e)``, where
-  N is the number of different texts, n_e the passages around e and n_w the texts
-  that hold w.  It is 1 if w occurs only beside e (Sanchez and Batet,
+  N is the number of different texts, n_e those with e, n_w those with w and n_ew
+  those with both.  It is 1 if w occurs only in texts with e (Sanchez and Batet,
   "C-sanitized: a privacy model for document redaction and sanitization").
+* Few common texts may be chance, so the disclosure is multiplied by
+  ``n_ew / (n_ew + DISCOUNT)``.
 
 Words that disclose more than ``generalise`` are replaced by a general term in
 every document, those above ``remove`` are removed.  Everything is Spark SQL.
@@ -39,8 +39,8 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 _SPAN = "array<struct<start:int,stop:int,value:string>>"
 
-#: Words of context on each side of an entity, found in this many characters.
-CONTEXT = 80
+#: Texts added to the common ones of a word and an entity when their disclosure is discounted.
+DISCOUNT = 0.5
 #: Most disclosing terms or documents with such terms that are sent to all executors.
 BROADCAST_ROWS = 1 << 20
 
@@ -120,31 +120,32 @@ def _different(texts: DataFrame, scratch: Scratch) -> DataFrame:
     return rows.join(copied, "hash", "left_anti").union(rows.join(copied, "hash", "left_semi").dropDuplicates(["hash"])).select("text")
 
 
-def disclosing_terms(texts: DataFrame, scratch: Scratch, generalise: float, support: int) -> tuple[DataFrame, int]:
+def disclosing_terms(texts: DataFrame, scratch: Scratch, generalise: float) -> tuple[DataFrame, int]:
     """(id, terms) of the documents that hold a disclosing term, and their number.
 
-    ``terms`` is an array of (term, disclosure).  A term needs ``support``
-    different passages beside the same entity.
+    ``terms`` is an array of (term, disclosure).
     """
-    found = texts.where("text is not null").withColumn("found", base_spans()).where("size(found) > 0")
-    beside = found.select("text", F.explode("found").alias("e")).select(
-        F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"),
-        F.expr(f"substring(text, greatest(e.start - {CONTEXT}, 0) + 1, least(e.start, {CONTEXT}))").alias("left"),
-        F.expr(f"substring(text, e.stop + 1, {CONTEXT})").alias("right"),
-    ).distinct()
-    passages, _ = scratch.write(beside, "passages")
+    different = _different(texts, scratch)
+    found = different.withColumn("found", base_spans()).where("size(found) > 0")
+    beside = found.select(
+        F.array_distinct(F.transform("found", lambda e: F.concat_ws(":", e["kind"], F.lower(e["value"])))).alias("entities"),
+        _words(F.expr("aggregate(found, text, (rest, e) -> replace(rest, e.value, ' '))")).alias("terms"),
+    )
+    holders, _ = scratch.write(beside, "holders")
+    entities = holders.select(F.explode("entities").alias("entity"), "terms")
+    discount = F.col("together") / (F.col("together") + DISCOUNT)
+    # Without the discount no disclosure is above 1.
     pairs = (
-        passages.select("entity", F.explode(_words(F.concat_ws(" ", "left", "right"))).alias("term"))
-        .groupBy("entity", "term").agg(F.count("term").alias("together")).where(F.col("together") >= support)
-        .join(passages.groupBy("entity").agg(F.count("entity").alias("passages")), "entity")
+        entities.select("entity", F.explode("terms").alias("term"))
+        .groupBy("entity", "term").agg(F.count("term").alias("together")).where(discount >= generalise)
+        .join(entities.groupBy("entity").agg(F.count("entity").alias("holders")), "entity")
     )
     pairs, _ = scratch.write(pairs, "pairs")
     words = texts.select("id", F.explode(_words(F.col("text"))).alias("term"))
-    different = _different(texts, scratch)
     spread = different.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("term").alias("documents"))
     total = F.lit(float(max(different.count(), 2)))
-    disclosure = F.log(F.col("together") * total / (F.col("passages") * F.col("documents"))) / F.log(
-        F.greatest(total / F.col("passages"), F.lit(2.0))
+    disclosure = discount * F.log(F.col("together") * total / (F.col("holders") * F.col("documents"))) / F.log(
+        F.greatest(total / F.col("holders"), F.lit(2.0))
     )
     strong, counted = scratch.write(
         pairs.join(spread, "term").withColumn("disclosure", disclosure).where(F.col("disclosure") >= generalise)
@@ -156,14 +157,14 @@ def disclosing_terms(texts: DataFrame, scratch: Scratch, generalise: float, supp
         F.sort_array(F.collect_list(F.struct("term", "disclosure"))).alias("terms")
     )
     out, rows = scratch.write(by_document, "documents", [F.count("terms").alias("n")])
-    for table in (passages, strong, pairs):
+    for table in (holders, strong, pairs):
         scratch.release(table)
     return out, rows["n"]
 
 
 def sanitised(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    generalise: float = 0.7, remove: float = 0.95, support: int = 3,
+    generalise: float = 0.7, remove: float = 0.95,
 ) -> DataFrame:
     """All columns of ``docs`` with ``spans`` and ``sanitised_text`` added.
 
@@ -177,7 +178,7 @@ def sanitised(
     """
     scratch = Scratch(docs.sparkSession, "sanitise")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    terms, rows = disclosing_terms(texts, scratch, generalise, support)
+    terms, rows = disclosing_terms(texts, scratch, generalise)
     terms = terms.select(F.col("id").alias("_term_id"), F.col("terms").alias("_terms"))
     joined = docs.drop("spans", "sanitised_text").withColumn("_text", F.col(text_col)).join(
         _small(terms, rows), F.col(id_col) == F.col("_term_id"), "left"

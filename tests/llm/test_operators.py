@@ -105,6 +105,13 @@ def test_personal_data_is_found_and_masked(spark):
     assert got[10]["sanitised_text"] == "plain text number 0"
 
 
+def test_disclosing_words_count_anywhere_in_a_text(spark):
+    # Made-up address and name, far from each other in two texts.
+    texts = [f"Zanzibert {w} " + "plain text " * 20 + "jo@example.com" for w in ("once", "twice")] + [f"plain text number {i}" for i in range(100)]
+    got = [r["sanitised_text"] for r in sanitise.sanitised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert [t.split()[:2] for t in got[:2]] == [["[WORD]", "once"], ["[WORD]", "twice"]] and got[2:] == texts[2:]
+
+
 def test_copies_do_not_hide_disclosing_words(spark):
     # Made-up address and name: three texts, each copied 50 times.
     texts = [f"{w} Zanzibert wrote to jo@example.com" for w in ("once", "twice", "often")] * 50 + [f"plain text number {i}" for i in range(100)]
