@@ -9,8 +9,8 @@ share.  A cell left with a single digest gives it away; taking it out of its
 other cells frees more, until all cells are empty.  If some stay filled, the
 table was too small for the difference, and wider tables are tried.
 
-A long paragraph counts as several, cut after the sentence that passes
-``PARAGRAPH`` characters.  Everything is Spark SQL; expressions are SQL text.
+A paragraph counts as several, one for each sentence, and a sentence of more than
+``PARAGRAPH`` characters is cut between words, or within a word that long.  Everything is Spark SQL; expressions are SQL text.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from graphloom.session import Scratch
 
-PARAGRAPH = 120
+PARAGRAPH = 60
+#: Full stops, question and exclamation marks of several scripts.
+STOPS = ".!?。！？।؟።"
 #: Cells in each of the three rows of a fingerprint.
 WIDTH = 64
 #: How much wider the tables get after a failure.
@@ -41,7 +43,8 @@ def _digest(high: str) -> str:
 
 def paragraph_digests(text: str) -> Column:
     """The distinct digests of a text's paragraphs, from an SQL expression."""
-    units = f"regexp_extract_all(coalesce({text}, ''), '[^\\\\n]{{1,{PARAGRAPH}}}[^.!?\\\\n]*[.!?]*', 0)"
+    run = f"\\\\S[^{STOPS}\\\\n]{{0,{PARAGRAPH - 1}}}"
+    units = f"regexp_extract_all(coalesce({text}, ''), '{run}(?![^\\\\s{STOPS}])[{STOPS}]*|{run}', 0)"
     high = "shiftrightunsigned(xxhash64(unit), 32)"
     return F.expr(f"array_distinct(transform({units}, unit -> {_digest(high)}))")
 

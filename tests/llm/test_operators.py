@@ -91,6 +91,16 @@ def test_fingerprints_recover_differing_paragraphs(spark):
     assert [got[i]["likeness"] for i in (2, 3, 4)] == [1.0, 1.0, 0.5]
 
 
+def test_half_changed_texts_without_full_stops_stay_alike(spark):
+    words = [" ".join(f"{w}{i}" for i in range(n)) for w, n in (("word", 400), ("word", 25))]
+    texts = [*words, "".join(map(chr, range(0x4E00, 0x4E00 + 600))), "".join(chr(0x4E00 + i) + "。" * (i % 9 == 8) for i in range(90))]
+    rows = [(i, t, t[: len(t) // 2] + " other" * 20) for i, t in enumerate(texts)]
+    pairs = spark.createDataFrame(rows, "id long, x string, y string").select(
+        "id", fingerprints.paragraph_digests("x").alias("a"), fingerprints.paragraph_digests("y").alias("b"))
+    got = {r["id"]: r["likeness"] for r in fingerprints.compare(pairs, ["id"], Scratch(spark, "test")).collect()}
+    assert len(got) == 4 and all(0.2 < x < 0.8 for x in got.values()), got
+
+
 def test_personal_data_is_found_and_masked(spark):
     # Made-up addresses and numbers.
     rows = [(i, f"{w} quandary{i} of Zanzibert a{i}b wrote to jo@example.com today{i}") for i, w in enumerate("abcd")]
