@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import json
-import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.llm import shingles as sh
-from graphloom.llm.encoding import gather, read_definition, tokenizer_file
+from graphloom.llm.encoding import encoder, gather, read_definition, tokenizer_file
 
 #: How texts are split before their parts are encoded, each on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,14 +84,6 @@ class ByteTable:
         return self.pool[gather(self.starts[ids], self.lengths[ids])]
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(definition)
-
-
 @lru_cache(maxsize=1)
 def _byte_table(definition: str) -> ByteTable:
     return ByteTable(definition)
@@ -138,15 +129,11 @@ def encode_texts(
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, table = _tokenizer(shared.value), _byte_table(shared.value)
+        encode, table = encoder(shared.value).encode, _byte_table(shared.value)
         for batch in batches:
             bounds, raw = sh.text_buffers(batch.column(1))
-            for first, last in sh.blocks(bounds):
-                texts = [t or "" for t in batch.column(1).slice(first, last - first).to_pylist()]
-                found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                counts = np.array([len(ids) for ids in found], np.int64)
-                ids = np.concatenate([np.array(i, "<u4") for i in found])
-                at = np.concatenate([[0], np.cumsum(counts)])
+            for first, ids, at in encode(batch.column(1)):
+                last, counts = first + len(at) - 1, np.diff(at)
                 text = raw[bounds[first] : bounds[last]]
                 begins = np.repeat(bounds[first:last] - bounds[first], counts)
                 lengths = table.lengths[ids]

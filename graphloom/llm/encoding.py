@@ -5,7 +5,8 @@ character and a single space or line break that another character follows, nor
 the place between a letter and a full stop or comma.  Cutting texts there gives
 words that come up again and again.  Their ids are kept in a table of bounded
 size, and a text's ids are those of its words, put together with NumPy.  Texts
-with other white space are encoded whole.
+with other white space or with the string of a special token are encoded whole,
+and so is everything if a tokenizer turns out to work differently.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ REMEMBERED = 3_000_000
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _SIMPLE = re.compile(f"[{_LETTERS}]+")
 
+#: Texts that show whether words can be encoded apart.
+_SAMPLES = ["One two, THREE four.\nÉté and 12.5 it's a.b c,d\nx", " Über wide-ranging (words) don't\nend.", "\nLine after 3,000 lines, etc."]
+
 _STOP = np.zeros(256, bool)
 _STOP[[44, 46]] = True
 _SMALL = np.zeros(256, bool)
@@ -51,23 +55,24 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes with the tokenizer whose JSON file has the content ``definition``.
-
-    The strings of special tokens count as ordinary text.
-    """
+    """Encodes with the tokenizer whose JSON file has the content ``definition``,
+    adding no special tokens.  Their strings in a text become their ids."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         # How a single word reaches the model: its letters as the tokenizer spells them.
         self.after_space = self._spelled(" a")[:-1]
         self.letters = {ord(c): self._spelled(c) for c in map(chr, range(65, 256)) if _SIMPLE.match(c)}
         self.line = self._whole(["\n"])[0]
         self._forget()
+        self.by_word = True
+        apart = [ids.tolist() for _, found, at in self.encode(pa.array(_SAMPLES)) for ids in np.split(found, at[1:-1])]
+        self.by_word = apart == self._whole(_SAMPLES)
 
     def _forget(self) -> None:
         self.keys = np.zeros(0, np.uint64)
@@ -116,6 +121,16 @@ class Encoder:
         self.lengths = np.insert(self.lengths, at, sizes)
         self.ids = np.concatenate([self.ids, np.frombuffer(ids, np.uint32)])
 
+    def _special_places(self, text: np.ndarray) -> list[int]:
+        """Where strings of special tokens begin, in capital or small letters."""
+        data, places = text.tobytes().lower() if self.special else b"", []
+        for special in self.special:
+            at = data.find(special)
+            while at >= 0:
+                places.append(at)
+                at = data.find(special, at + 1)
+        return places
+
     def _block(self, bounds: np.ndarray, raw: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
         text = raw[bounds[first] : bounds[last]]
         edges = bounds[first : last + 1] - bounds[first]
@@ -125,18 +140,20 @@ class Encoder:
         stops = np.flatnonzero(_STOP[text[1:]] & _SMALL[text[:-1]]) + 1
         hashes, at, start, end = sh.word_spans(text, edges, stops, lower=False)
         lead = np.where(start > 0, text[start - 1], 0)
-        fresh = at[:-1][at[:-1] < at[1:]]
-        lead[fresh] = 0
+        # The first word of a text may follow a space or line break too.
+        filled = at[:-1] < at[1:]
+        fresh = at[:-1][filled]
+        lead[fresh[start[fresh] == edges[:-1][filled]]] = 0
         lead[~((lead == 32) | (lead == 10))] = 0
         keys = hashes ^ sh.mix(lead.astype(np.uint64))
         # White space that isn't one space or line break between two words.
         space = sh.is_space(text)
         odd = (space & ~((text == 32) | (text == 10)))
         odd[1:] |= space[1:] & space[:-1]
-        odd[edges[:-1][np.diff(edges) > 0]] |= space[edges[:-1][np.diff(edges) > 0]]
         odd[edges[1:][np.diff(edges) > 0] - 1] |= space[edges[1:][np.diff(edges) > 0] - 1]
-        whole = np.zeros(rows, bool)
+        whole = np.full(rows, not self.by_word)
         whole[np.searchsorted(edges, np.flatnonzero(odd), "right") - 1] = True
+        whole[np.searchsorted(edges, self._special_places(text), "right") - 1] = True
 
         distinct, where, which = np.unique(keys, return_index=True, return_inverse=True)
         slot = np.minimum(np.searchsorted(self.keys, distinct), max(len(self.keys) - 1, 0))

@@ -80,19 +80,24 @@ class SegmentTree:
             self.tokens[node] += more[1]
             node //= 2
 
-    def edit(self, text: str, start: int, end: int, new: str, count) -> tuple[str, int]:
-        """Replace the characters from start to end; returns the text and how many were encoded."""
+    def edit(self, text: str, start: int, end: int, new: str, changed: dict[int, str]) -> str:
+        """Replace the characters from start to end and return the text.
+
+        ``changed`` collects the leaves whose tokens have to be counted again,
+        with their texts.
+        """
         size = len(text)
         start = min(max(start, 0), size)
         end = min(max(end, start), size)
         first, begin = self.leaf(max(start - 2, 0))
         last, last_begin = self.leaf(max(end - 1, start - 2, 0))
         stop = last_begin + int(self.chars[last + self.width])
-        changed = text[begin:start] + new + text[end:stop]
         for leaf in range(first + 1, last + 1):
             self.put(leaf, 0, 0)
-        self.put(first, len(changed), count(changed))
-        return text[:start] + new + text[end:], len(changed)
+            changed.pop(leaf, None)
+        changed[first] = text[begin:start] + new + text[end:stop]
+        self.put(first, len(changed[first]), 0)
+        return text[:start] + new + text[end:]
 
 
 def segment_trees(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -149,27 +154,36 @@ def recount(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition.value)
-
-        def count(text: str) -> int:
-            return int(token_totals(encode, [text])[0])
-
         for batch in batches:
-            out = []
-            for row in range(batch.num_rows):
-                text = batch.column(1)[row].as_py() or ""
-                tree = SegmentTree(*(np.array(batch.column(c)[row].values) for c in (2, 3)))
-                before, encoded, limit = int(tree.tokens[1]), 0, len(text)
-                for edit in reversed(batch.column(4)[row].as_py() or []):
-                    start = min(max(edit["start"], 0), limit)
-                    text, more = tree.edit(text, start, min(edit["end"], limit), edit["replacement"], count)
-                    encoded, limit = encoded + more, start
-                out.append((before, int(tree.tokens[1]), len(text), encoded, tree.chars, tree.tokens))
-            columns = list(zip(*out, strict=True)) or [()] * 6
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:4]),
-                 *(pa.array(list(c), pa.list_(pa.int64())) for c in columns[4:])],
-                names=["id", "n_tokens", "edited_n_tokens", "edited_n_chars", "encoded_chars", "chars", "tokens"],
-            )
+            for at in range(0, batch.num_rows, 512):
+                yield recounted(encode, batch.slice(at, 512))
+
+    def recounted(encode: Encoder, batch: pa.RecordBatch) -> pa.RecordBatch:
+        grown, before, sizes, stretches = [], [], [], []
+        for row in range(batch.num_rows):
+            text = batch.column(1)[row].as_py() or ""
+            tree = SegmentTree(*(np.array(batch.column(c)[row].values) for c in (2, 3)))
+            before.append(int(tree.tokens[1]))
+            changed, limit = {}, len(text)
+            for edit in reversed(batch.column(4)[row].as_py() or []):
+                start = min(max(edit["start"], 0), limit)
+                text = tree.edit(text, start, min(edit["end"], limit), edit["replacement"], changed)
+                limit = start
+            grown.append(tree)
+            sizes.append(len(text))
+            stretches.append(changed)
+        # All changed stretches of the batch are encoded in one call.
+        counts = iter(token_totals(encode, [text for changed in stretches for text in changed.values()]).tolist())
+        for tree, changed in zip(grown, stretches, strict=True):
+            for leaf, text in changed.items():
+                tree.put(leaf, len(text), next(counts))
+        encoded = [sum(map(len, changed.values())) for changed in stretches]
+        totals = before, [int(t.tokens[1]) for t in grown], sizes, encoded
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0), *(pa.array(c, pa.int64()) for c in totals),
+             *(pa.array([getattr(t, c) for t in grown], pa.list_(pa.int64())) for c in ("chars", "tokens"))],
+            names=["id", "n_tokens", "edited_n_tokens", "edited_n_chars", "encoded_chars", "chars", "tokens"],
+        )
 
     rows = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

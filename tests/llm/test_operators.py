@@ -13,7 +13,7 @@ from graphloom.llm.encoding import tokenizer_file
 from graphloom.session import Scratch
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-ODD = ["", None, " ", "one", "two  spaces here", "tab\tand\nlines\n\n", "Été, ça va.  x", "a" * 5000, "same text", "same text"]
+ODD = ["", None, " ", "one", "two  spaces here", "tab\tand\nlines\n\n", "Été, ça va.  x", "a" * 5000, "same text", "same text", "a <|endoftext|> b <|STARTOFTEXT|>.", " leads\n"]
 
 
 def prose(rng, n):
@@ -43,7 +43,6 @@ def docs(spark, texts):
 
 def token_ids(name, text):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -69,7 +68,7 @@ def test_near_copies_match_all_pairs(docs, texts):
 
 
 def test_leaked_items_match_all_pairs(spark, docs, texts):
-    items = [(1, " ".join(texts[10].split()[2:40])), (2, "too short"), (3, None), (4, "never seen words in any of these documents")]
+    items = [(1, " ".join(texts[len(ODD)].split()[2:40])), (2, "too short"), (3, None), (4, "never seen words in any of these documents")]
     found = decontaminate.leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     want = set()
     for item, text in items:
