@@ -53,4 +53,5 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         after, seen = scratch.write(_small_star(_large_star(stars)), "stars", figures)
         scratch.release(current)
         stars = current = after
-    return current.select(F.col("u").alias("id"), F.col("v").alias("component"))
+    # Each vertex now hangs below the smallest one, which itself has no row yet.
+    return current.union(current.select("v", "v").distinct()).toDF("id", "component")

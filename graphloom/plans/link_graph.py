@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from ..functions.scalars import one_row
 from ..graph import Graph
 from ..operators import degrees as deg
-from ..operators import propagation, ranking
+from ..operators import neighbours, propagation, ranking, regions
 from ..operators.sweep import RESET_GRID, pagerank_convergence, pagerank_sweep
-from ..session import checkpoint_root
+from ..session import Scratch, checkpoint_root
 from ..sources import lines as L
 from ..sources.sweep_log import read_sweep_tsv, write_sweep_tsv
 
@@ -258,12 +258,29 @@ def link_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def link_bow_tie(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, region)``: which articles form the link graph's core, lead into it, are
+    reached from it, hang on its side or lie apart."""
+    return regions.bow_tie(LinkGraph.read(spark, folder).graph())
+
+
+def related_articles(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` articles most similar to each, by the pages that link to both.
+
+    Returns ``(id, position, related_id, related_title, shared, similarity)``.
+    """
+    lg = LinkGraph.read(spark, folder)
+    best = neighbours.similar_by_inlinks(lg.graph(), k)
+    titles = lg.titles.select(F.col("id").alias("related_id"), F.col("title").alias("related_title"))
+    return best.join(titles, "related_id").select("id", "position", "related_id", "related_title", "shared", "similarity")
+
+
 # ------------------------------------------------------------------ ranking
 
 def _titled(lg: LinkGraph, top: DataFrame) -> DataFrame:
-    """A top-k table of articles with their titles; only its k ids are looked up."""
+    """A top-k table of articles with their titles, in order; only its k ids are looked up."""
     lines = lg.vertex_rows.join(F.broadcast(top), "id")
-    return lines.groupBy(*top.columns).agg(F.min_by("title", "line_no").alias("title"))
+    return lines.groupBy(*top.columns).agg(F.min_by("title", "line_no").alias("title")).orderBy("position")
 
 
 def _pagerank(lg: LinkGraph, reset_prob: float, max_iter: int) -> DataFrame:
@@ -352,14 +369,6 @@ def personalized_pagerank(spark: SparkSession, folder: str, reset_prob: float =
     return ranking.personalized_pagerank(lg.graph(), src, reset_prob, max_iter)
 
 
-def all_sources_personalized_pagerank(spark: SparkSession, folder: str,
-                                      reset_prob: float = 0.5,
-                                      max_iter: int = 10) -> DataFrame:
-    """Personalized ranks from every article at once (sources x reached rows)."""
-    g = LinkGraph.read(spark, folder).graph()
-    return ranking.personalized_pagerank(g, g.vertex_ids(), reset_prob, max_iter)
-
-
 def pagerank_to_tolerance(spark: SparkSession, folder: str, reset_prob: float = 0.1,
                           tolerance: float = 1e-4) -> DataFrame:
     """Ranks at the fixed point, each within ``tolerance`` relative."""
@@ -431,6 +440,26 @@ def link_rank_job(spark: SparkSession, folder: str, sweep_path: str | None = Non
     return run_link_rank_job(spark, LinkGraph.read(spark, folder), sweep_path).top
 
 
+def rank_text_files(spark: SparkSession, articles: str, links: str, quarantine: str | None = None,
+                    reset_prob: float = 0.1, max_iter: int = 35) -> DataFrame:
+    """Rank every article of a link graph that is stored as two text files (or folders of them).
+
+    Both texts are read once, in name order of their files, and kept as tables
+    of numbered lines under the checkpoint root.  Lines without a tab are
+    written to ``quarantine`` with their file and line number, and the largest
+    out-degree and the number of vertex lines are printed.
+
+    Returns ``(id, title, in_degree, out_degree, pagerank)`` per distinct article;
+    degrees count repeated links and self-links between articles.
+    """
+    text, scratch = LinkGraph.from_text(spark, articles, links), Scratch(spark, "link-text")
+    lg = LinkGraph(scratch.write(text.article_lines, "articles")[0], scratch.write(text.link_lines, "links")[0])
+    _set_aside(lg.malformed(), quarantine)
+    _stats(lg).show()
+    ranks = _pagerank(lg, reset_prob, max_iter)
+    return ranks.join(_vertex_degrees(lg), "id").select("id", "title", "in_degree", "out_degree", "pagerank")
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for a job's output."""
     return f"{checkpoint_root(spark)}/graphloom/{name}-{uuid.uuid4().hex}"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.scalars import one_row
 from ..graph import Graph
 from ..operators import degrees as deg
-from ..operators import ranking
+from ..operators import communities, neighbours, ranking
 from ..session import Scratch
 
 DEFAULT_HUB = "u0000000000000001"
@@ -146,6 +146,29 @@ def social_personalized_pagerank(spark: SparkSession, folder: str, source: str =
     return got.select(F.col("id").alias("member_id"), "pagerank")
 
 
+def member_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """``(member_id, position, suggested_id, common)``: whom each member could link to next.
+
+    The ``k`` accounts most often linked by those the member already links to,
+    without the member and whom it links to already.
+    """
+    got = neighbours.suggested_links(SocialGraph.read(spark, folder).graph(), k)
+    return got.withColumnRenamed("id", "member_id")
+
+
+def member_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """``(member_id, neighbours, triangles, clustering)``: how tightly knit each member's circle is."""
+    got = neighbours.triangle_counts(SocialGraph.read(spark, folder).graph())
+    return got.withColumnRenamed("id", "member_id")
+
+
+def member_communities(spark: SparkSession, folder: str, rounds: int = 5) -> DataFrame:
+    """``(member_id, community)``: groups of members, named by one of them, after
+    ``rounds`` rounds of adopting the commonest label around."""
+    got = communities.label_voting(SocialGraph.read(spark, folder).graph(), rounds)
+    return got.withColumnRenamed("id", "member_id")
+
+
 def social_graph_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of the seven data problems, as ``(problem, row_count)``."""
     sg = SocialGraph.read(spark, folder)

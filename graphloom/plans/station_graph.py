@@ -19,7 +19,7 @@ from ..functions.formatting import or_null_text
 from ..functions.scalars import one_row
 from ..graph import Graph
 from ..operators import labels as lab
-from ..operators import messaging, paths, propagation
+from ..operators import messaging, path_trees, paths, propagation, spanning
 
 DEFAULT_SOURCE = 1001
 
@@ -270,6 +270,23 @@ def landmark_shortest_costs(spark: SparkSession, folder: str) -> DataFrame:
     return got.select("origin", F.col("id").alias("station_id"), "cost")
 
 
+def track_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """``(src, dst, weight, journeys)``: how many least-cost journeys from the hub
+    stations of ``origin_stations`` to all others run over each track."""
+    sg = StationGraph.read(spark, folder)
+    origins = spark.read.parquet(f"{folder}/origin_stations.parquet").select(F.col("station_id").alias("id"))
+    used = path_trees.edge_usage(sg.graph(), origins)
+    return used.withColumn("weight", F.col("weight").cast(sg.tracks.schema["weight"].dataType))
+
+
+def cheapest_track_network(spark: SparkSession, folder: str) -> DataFrame:
+    """``(station_a, station_b, weight)``: the cheapest tracks that still join all
+    stations that are joined today, whichever way trains run on them."""
+    g = StationGraph.read(spark, folder).graph().restricted(require=["weight"])
+    kept = spanning.spanning_forest(g.edges)
+    return kept.select(F.col("a").alias("station_a"), F.col("b").alias("station_b"), "weight")
+
+
 def unreachable_stations(spark: SparkSession, folder: str, source=DEFAULT_SOURCE) -> DataFrame:
     sg = StationGraph.read(spark, folder)
     costs = paths.shortest_costs(sg.graph(), source)

@@ -199,20 +199,6 @@ def test_social_pagerank(spark, data_dir):
         assert got[k] == pytest.approx(v, rel=1e-9)
 
 
-def test_all_sources_personalized(spark, data_dir):
-    folder = f"{data_dir}/sf0.001"
-    ids, edges = brute.link_graph(folder)
-    got = {(r["source"], r["id"]): r["pagerank"]
-           for r in link_graph.all_sources_personalized_pagerank(spark, folder).collect()}
-    want = {}
-    for s in ids:
-        for v, x in brute.personalized(ids, edges, s).items():
-            want[(s, v)] = x
-    assert got.keys() == want.keys()
-    for k, v in want.items():
-        assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-15)
-
-
 def test_personalized_shuffled_plan_agrees(spark, data_dir):
     from graphloom.operators import ranking
 
