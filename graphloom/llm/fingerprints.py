@@ -36,6 +36,9 @@ GROWTH = 4
 #: Turns of peeling, each over one of the three rows of cells, before a table counts as too small.
 TURNS = 9
 
+#: Cells that one task sums at a time.
+TASK_CELLS = 2_000_000
+
 #: Places of figures that travel with the cells: digests peeled so far, those of both
 #: documents together, and each peeled digest.
 PEELED, TOTAL, FOUND = -1, -2, -3
@@ -172,10 +175,13 @@ def compare(pairs: DataFrame, keys: list[str], scratch: Scratch, digests: bool =
     names = [f"k{i}" for i in range(len(keys))]
     by, turn, done = [*names, "width"], 0, []
     waiting = pairs
+    # Digests take little room, but each becomes three cells of several columns.
+    many = pairs.agg(F.sum(F.size("a").cast("long") + F.size("b"))).first()[0] or 0
+    parts = max(int(scratch.spark.conf.get("spark.sql.shuffle.partitions")), 3 * many // TASK_CELLS + 1)
     while True:
         width = (F.greatest(F.lit(8), F.size("a") + F.size("b")) * GROWTH**turn).cast("int")
         rows = waiting.select(*[F.col(k).alias(n) for k, n in zip(keys, names, strict=True)], width.alias("width"), "a", "b")
-        sides = rows.repartition(names[0]).select(*by, F.explode(F.array(
+        sides = rows.repartition(parts, names[0]).select(*by, F.explode(F.array(
             F.struct(F.col("a").alias("d"), F.lit(1).alias("sign")), F.struct(F.col("b").alias("d"), F.lit(-1).alias("sign")))).alias("side"))
         found = _peeled(_table(sides, by, F.col("side.d"), F.col("side.sign")), by, digests)
         columns = ["likeness", *(["removed", "added"] if digests else [])]
