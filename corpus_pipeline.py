@@ -25,19 +25,29 @@ LEAST_QUALITY = 0.5
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labelled ones, rejects."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = score_quality(docs, model, keep=tuple(c for c in docs.columns if c != "doc_id"))
-    return scored.where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    scored = score_quality(docs, model, keep=tuple(docs.columns), score_col="_quality_score")
+    return scored.where(F.col("_quality_score") >= LEAST_QUALITY).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-copies."""
-    kept = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest doc_id of each group of near-copies.
+
+    Of several rows with the same doc_id one stays.  Rows without a doc_id all stay.
+    """
+    # Written first, so that Spark knows how small the ids are before it moves any text.
+    chosen = similar_groups(docs).where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    kept, found = Scratch(spark, "kept-ids").write(chosen, "kept", [F.count_if(F.col("n_rows") > 1).alias("repeated")])
+    first = docs.join(kept.where("n_rows = 1").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    if found["repeated"]:
+        again = docs.join(kept.where("n_rows > 1").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+        first = first.union(again.dropDuplicates(["doc_id"]))
+    return first.union(docs.where("doc_id IS NULL"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaked = leaked_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
+    found = leaked_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
+    leaked, _ = Scratch(spark, "leaked-ids").write(found, "leaked")
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -214,33 +214,35 @@ def fit_quality(
     return model
 
 
-def _scores(shared):
+def _scores(shared, text: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            bounds, raw = sh.text_buffers(batch.column(batch.num_columns - 1))
+            bounds, raw = sh.text_buffers(batch.column(text))
             scores = [np.zeros(0)]
             for first, last in sh.blocks(bounds):
                 scores.append(model.probabilities(pool(*word_buckets(bounds, raw, first, last), model.vectors)))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(np.concatenate(scores), pa.float64())],
-                names=[*batch.schema.names[:-1], "score"],
-            )
+                [*batch.columns, pa.array(np.concatenate(scores), pa.float64())], names=[*batch.schema.names, "score"])
 
     return run
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text",
-                  keep: tuple[str, ...] = ()) -> DataFrame:
-    """(id, score) of every row, and the columns named in ``keep``.
+                  keep: tuple[str, ...] = (), score_col: str = "score") -> DataFrame:
+    """The id, the columns named in ``keep`` and the score of every row.
 
     The score is the probability of label 1.  A null text counts as empty, and
     empty texts get the score that the network gives to a document without words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(id_col, *keep, F.col(text_col).alias("_scored_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1])
-    return rows.mapInArrow(_scores(shared), f"{schema}, score double")
+    kept = list(dict.fromkeys([id_col, *keep]))
+    # The text goes to Python once, whether it is kept or not.
+    sent = kept if text_col in kept else [*kept, text_col]
+    rows = docs.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(sent)])
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    scored = rows.mapInArrow(_scores(shared, sent.index(text_col)), f"{schema}, score double")
+    return scored.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(kept)], F.col("score").alias(score_col))
 
 
 def held_out(id_col: str = "doc_id"):
