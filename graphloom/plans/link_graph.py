@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.scalars import one_row
 from ..graph import Graph
 from ..operators import degrees as deg
-from ..operators import neighbours, propagation, ranking, regions
+from ..operators import closeness, neighbours, propagation, ranking, regions, vectors
 from ..operators.sweep import RESET_GRID, pagerank_convergence, pagerank_sweep
 from ..session import Scratch, checkpoint_root
 from ..sources import lines as L
@@ -277,6 +277,26 @@ def related_articles(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
 
 # ------------------------------------------------------------------ ranking
 
+def article_closeness(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, title, closeness)``: how few clicks lead to each article from all others.
+
+    The sum of 1 / clicks over the articles that lead to it, with a standard error
+    of about 2 % (see :func:`graphloom.operators.closeness.harmonic_closeness`).
+    """
+    lg = LinkGraph.read(spark, folder)
+    return lg.titles.join(closeness.harmonic_closeness(lg.graph()), "id").select("id", "title", "closeness")
+
+
+def article_vectors(spark: SparkSession, folder: str, size: int = 64) -> DataFrame:
+    """``(id, title, vector)``: each article's place in the link graph as ``size`` numbers.
+
+    Articles with similar links have a high scalar product, for search and
+    classification; one without links to others has only zeros.
+    """
+    lg = LinkGraph.read(spark, folder)
+    return lg.titles.join(vectors.link_vectors(lg.graph(), size), "id").select("id", "title", "vector")
+
+
 def _titled(lg: LinkGraph, top: DataFrame) -> DataFrame:
     """A top-k table of articles with their titles, in order; only its k ids are looked up."""
     lines = lg.vertex_rows.join(F.broadcast(top), "id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.scalars import one_row
 from ..graph import Graph
 from ..operators import degrees as deg
-from ..operators import communities, neighbours, ranking
+from ..operators import communities, cores, coverage, neighbours, ranking
 from ..session import Scratch
 
 DEFAULT_HUB = "u0000000000000001"
@@ -169,6 +169,23 @@ def member_communities(spark: SparkSession, folder: str, rounds: int = 5) -> Dat
     return got.withColumnRenamed("id", "member_id")
 
 
+def member_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """``(member_id, core)``: how deep each member sits in the dense part of the graph,
+    once thinly connected accounts are peeled away."""
+    return cores.core_numbers(SocialGraph.read(spark, folder).graph()).withColumnRenamed("id", "member_id")
+
+
+def campaign_members(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
+    """``(position, member_id, name, followers, new_followers, reached)``: the ``k``
+    members through whom an announcement reaches the most people, each chosen for
+    the followers that the earlier ones don't reach."""
+    g = SocialGraph.read(spark, folder).graph()
+    chosen = coverage.widest_reach(g, k)
+    names = g.vertices.join(F.broadcast(chosen.select("id")), "id").groupBy("id").agg(F.first("name").alias("name"))
+    return chosen.join(names, "id").select(
+        "position", F.col("id").alias("member_id"), "name", "followers", "new_followers", "reached").orderBy("position")
+
+
 def social_graph_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of the seven data problems, as ``(problem, row_count)``."""
     sg = SocialGraph.read(spark, folder)

@@ -19,7 +19,7 @@ from ..functions.formatting import or_null_text
 from ..functions.scalars import one_row
 from ..graph import Graph
 from ..operators import labels as lab
-from ..operators import messaging, path_trees, paths, propagation, spanning
+from ..operators import cuts, messaging, path_trees, paths, propagation, spanning
 
 DEFAULT_SOURCE = 1001
 
@@ -287,6 +287,14 @@ def cheapest_track_network(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select(F.col("a").alias("station_a"), F.col("b").alias("station_b"), "weight")
 
 
+def critical_stations(spark: SparkSession, folder: str, source=DEFAULT_SOURCE) -> DataFrame:
+    """``(station_id, label, cut_off)``: stations whose closure would cut others off
+    from the source station, and how many."""
+    sg = StationGraph.read(spark, folder)
+    found = cuts.cut_off_counts(sg.graph(), source).join(sg.labels(), "id")
+    return found.select(F.col("id").alias("station_id"), "label", "cut_off")
+
+
 def unreachable_stations(spark: SparkSession, folder: str, source=DEFAULT_SOURCE) -> DataFrame:
     sg = StationGraph.read(spark, folder)
     costs = paths.shortest_costs(sg.graph(), source)

@@ -147,3 +147,69 @@ def communities(ids, edges, rounds) -> dict:
     for _ in range(rounds):
         label = {v: min((-n, x) for x, n in Counter(label[u] for u in near[v]).items())[1] if near[v] else label[v] for v in ids}
     return label
+
+
+def neighbour_sets(edges) -> dict:
+    out = defaultdict(set)
+    for s, d in edges:
+        if s != d:
+            out[s].add(d)
+            out[d].add(s)
+    return out
+
+
+def cores(ids, edges) -> dict:
+    """Core numbers by peeling the vertex with the fewest neighbours left."""
+    left, k, out = neighbour_sets(edges), 0, dict.fromkeys(ids, 0)
+    while left:
+        v = min(left, key=lambda u: len(left[u]))
+        k = max(k, len(left[v]))
+        out[v] = k
+        for u in left.pop(v):
+            left[u].discard(v)
+    return out
+
+
+def campaign(edges, k: int) -> list:
+    """(vertex, followers, new followers, reached) of each choice."""
+    follow = defaultdict(set)
+    for s, d in edges:
+        if s != d:
+            follow[d].add(s)
+    told, out = set(), []
+    while len(out) < k and follow:
+        v = min((v for v in follow if v not in {o[0] for o in out}), key=lambda u: (-len(follow[u] - told), u), default=None)
+        if v is None or not follow[v] - told:
+            break
+        new = len(follow[v] - told)
+        told |= follow[v]
+        out.append((v, len(follow[v]), new, len(told)))
+    return out
+
+
+def cut_off(edges, source) -> dict:
+    """How many vertices are no longer reached when each vertex is taken away."""
+    usual = reach(edges, [source])
+    out = {}
+    for x in usual - {source}:
+        lost = len(usual) - 1 - len(reach([e for e in edges if x not in e], [source]))
+        if lost:
+            out[x] = lost
+    return out
+
+
+def closeness(ids, edges) -> dict:
+    """Exact sums of 1 / distance by a search backwards from every vertex."""
+    into = defaultdict(set)
+    for s, d in edges:
+        into[d].add(s)
+    out = {}
+    for v in ids:
+        seen, ring, distance, total = {v}, {v}, 0, 0.0
+        while ring:
+            total += len(ring) / distance if distance else 0
+            ring = set().union(*(into[u] for u in ring)) - seen
+            seen |= ring
+            distance += 1
+        out[v] = total
+    return out

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
-from graphloom.operators import communities, neighbours, path_trees, regions, spanning
+from graphloom.operators import closeness, communities, cores, coverage, cuts, neighbours, path_trees, regions, spanning, vectors
 from graphloom.plans import link_graph, social_graph, station_graph
 
 from . import brute, structure
@@ -65,6 +65,57 @@ def test_members(spark, data_dir, scale):
     assert len(rows) == len(ids) and dict(map(tuple, rows)) == structure.communities(ids, edges, 5)
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_cores_and_campaign(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    ids, edges = structure.members(folder)
+    rows = social_graph.member_cores(spark, folder).collect()
+    assert len(rows) == len(ids) and dict(map(tuple, rows)) == structure.cores(ids, edges)
+    rows = social_graph.campaign_members(spark, folder).collect()
+    assert [(r["member_id"], *r[3:]) for r in rows] == structure.campaign(edges, 50)
+    assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_critical_stations(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    pairs = [e[:2] for e in brute.station_graph(folder)[1]]
+    rows = station_graph.critical_stations(spark, folder).collect()
+    want = structure.cut_off(pairs, 1001)
+    assert len(rows) == len(want) > 0 and {r["station_id"]: r["cut_off"] for r in rows} == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_article_closeness(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    ids, edges = brute.link_graph(folder)
+    want = structure.closeness(ids, edges)
+    rows = link_graph.article_closeness(spark, folder).collect()
+    assert len(rows) == len(want)
+    assert all((r["closeness"] == 0) == (want[r["id"]] == 0) for r in rows)
+    near = [abs(r["closeness"] - want[r["id"]]) <= 0.1 * want[r["id"]] for r in rows]
+    assert sum(near) >= 0.95 * len(near)
+
+
+def test_vectors_predict_links(spark, data_dir):
+    """Links held out of the graph have closer vectors than random pairs of articles."""
+    ids, edges = brute.link_graph(f"{data_dir}/sf0.01")
+    rng = random.Random(1)
+    links = sorted({e for e in edges if e[0] != e[1]})
+    rng.shuffle(links)
+    held, kept = links[:500], links[500:]
+    g = Graph(spark.createDataFrame([(i,) for i in ids], "id string"), spark.createDataFrame(kept, "src string, dst string"))
+    vector = dict(map(tuple, vectors.link_vectors(g).collect()))
+    assert set(vector) == set(ids) and {len(v) for v in vector.values()} == {64}
+    ends = [e[1] for e in links]
+
+    def score(a, b):
+        return sum(x * y for x, y in zip(vector[a], vector[b], strict=True))
+
+    wins = [score(a, b) > score(a, rng.choice(ends)) for a, b in held]
+    assert sum(wins) > 0.6 * len(wins), sum(wins)
+
+
 def _graph(spark, ids, edges):
     return Graph(spark.createDataFrame([(i,) for i in ids], "id long"), spark.createDataFrame(edges, "src long, dst long, weight long"))
 
@@ -77,6 +128,10 @@ def test_small_random_graphs(spark, seed):
     g, pairs = _graph(spark, ids, edges), [e[:2] for e in edges]
     assert dict(map(tuple, regions.bow_tie(g).collect())) == structure.bow_tie(ids, pairs)
     assert {tuple(r) for r in spanning.spanning_forest(g.edges).collect()} == structure.cheapest_network(edges)
+    assert dict(map(tuple, cores.core_numbers(g).collect())) == structure.cores(ids, pairs)
+    assert dict(map(tuple, cuts.cut_off_counts(g, 0).collect())) == structure.cut_off(pairs, 0)
+    for pool in (2, 1000):
+        assert [tuple(r)[1:] for r in coverage.widest_reach(g, 10, pool).collect()] == structure.campaign(pairs, 10)
     rows = path_trees.edge_usage(g, g.vertices.where("id < 3")).collect()
     assert {(r["src"], r["dst"]): (r["weight"], r["journeys"]) for r in rows} == structure.edge_usage(ids, edges, [0, 1, 2])
 
@@ -89,6 +144,18 @@ def test_graph_without_edges(spark):
     assert neighbours.suggested_links(g).collect() == neighbours.similar_by_inlinks(g).collect() == []
     assert {tuple(r) for r in neighbours.triangle_counts(g).collect()} == {(i, 0, 0, None) for i in (1, 2, 3)}
     assert {tuple(r) for r in communities.label_voting(g).collect()} == {(i, i) for i in (1, 2, 3)}
+    assert {tuple(r) for r in cores.core_numbers(g).collect()} == {(i, 0) for i in (1, 2, 3)}
+    assert {tuple(r) for r in closeness.harmonic_closeness(g).collect()} == {(i, 0.0) for i in (1, 2, 3)}
+    assert coverage.widest_reach(g).collect() == cuts.cut_off_counts(g, 1).collect() == []
+    assert {(r["id"], sum(map(abs, r["vector"]))) for r in vectors.link_vectors(g, 4).collect()} == {(i, 0.0) for i in (1, 2, 3)}
+
+
+def test_cuts_on_ladders(spark):
+    """Ladders of doubled ways, crossed by long shortcuts, need several corrections of the search tree."""
+    edges = [(i, i + step, 1) for i in range(0, 60, 3) for step in (1, 2, 3)] + [(i + 1, i + 3, 1) for i in range(0, 60, 3)]
+    edges += [(1, 20, 1), (10, 31, 1), (40, 52, 1), (59, 2, 1), (60, 61, 1), (61, 62, 1), (62, 60, 1)]
+    g = _graph(spark, range(70), edges)
+    assert dict(map(tuple, cuts.cut_off_counts(g, 0).collect())) == structure.cut_off([e[:2] for e in edges], 0)
 
 
 def test_pairs_through_a_hub_are_spread(spark):
