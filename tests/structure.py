@@ -189,13 +189,19 @@ def campaign(edges, k: int) -> list:
 
 def cut_off(edges, source) -> dict:
     """How many vertices are no longer reached when each vertex is taken away."""
-    usual = reach(edges, [source])
-    out = {}
+    out = defaultdict(list)
+    for s, d in edges:
+        out[s].append(d)
+    usual, lost = reach(edges, [source]), {}
     for x in usual - {source}:
-        lost = len(usual) - 1 - len(reach([e for e in edges if x not in e], [source]))
-        if lost:
-            out[x] = lost
-    return out
+        seen, stack = {source, x}, [source]
+        while stack:
+            fresh = set(out[stack.pop()]) - seen
+            seen |= fresh
+            stack += fresh
+        if len(seen) < len(usual):
+            lost[x] = len(usual) - len(seen)
+    return lost
 
 
 def closeness(ids, edges) -> dict:

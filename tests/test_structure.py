@@ -79,7 +79,7 @@ def test_cores_and_campaign(spark, data_dir, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_critical_stations(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
-    pairs = [e[:2] for e in brute.station_graph(folder)[1]]
+    pairs = [e[:2] for e in brute.station_graph(folder, need_weight=False)[1]]
     rows = station_graph.critical_stations(spark, folder).collect()
     want = structure.cut_off(pairs, 1001)
     assert len(rows) == len(want) > 0 and {r["station_id"]: r["cut_off"] for r in rows} == want
@@ -97,23 +97,22 @@ def test_article_closeness(spark, data_dir, scale):
     assert sum(near) >= 0.95 * len(near)
 
 
-def test_vectors_predict_links(spark, data_dir):
-    """Links held out of the graph have closer vectors than random pairs of articles."""
-    ids, edges = brute.link_graph(f"{data_dir}/sf0.01")
+def test_vectors_tell_groups_apart(spark):
+    """Links held out of a graph with ten groups have closer vectors than random pairs."""
     rng = random.Random(1)
-    links = sorted({e for e in edges if e[0] != e[1]})
+    links = sorted({(v, rng.randrange(v % 10, 300, 10) if rng.random() < 0.8 else rng.randrange(300)) for v in range(300) for _ in range(12)})
+    links = [e for e in links if e[0] != e[1]]
     rng.shuffle(links)
-    held, kept = links[:500], links[500:]
-    g = Graph(spark.createDataFrame([(i,) for i in ids], "id string"), spark.createDataFrame(kept, "src string, dst string"))
+    held, kept = links[:300], links[300:]
+    g = Graph(spark.range(300), spark.createDataFrame(kept, "src long, dst long"))
     vector = dict(map(tuple, vectors.link_vectors(g).collect()))
-    assert set(vector) == set(ids) and {len(v) for v in vector.values()} == {64}
-    ends = [e[1] for e in links]
+    assert sorted(vector) == list(range(300)) and {len(v) for v in vector.values()} == {64}
 
     def score(a, b):
         return sum(x * y for x, y in zip(vector[a], vector[b], strict=True))
 
-    wins = [score(a, b) > score(a, rng.choice(ends)) for a, b in held]
-    assert sum(wins) > 0.6 * len(wins), sum(wins)
+    wins = sum(score(a, b) > score(a, rng.randrange(300)) for a, b in held)
+    assert wins > 0.75 * len(held), wins
 
 
 def _graph(spark, ids, edges):
