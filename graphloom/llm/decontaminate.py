@@ -12,6 +12,7 @@ of the whole document would miss them.  The search is on containment instead:
 * A document looks its shingles up in the sketches.  A hit makes a candidate,
   so no leaked item is missed, however long the document is.
 * Candidates are verified by exact containment of the shingles.
+* An item of fewer words than a shingle has is searched as one run of its own length.
 
 The index of items is cut into blocks of bounded size, and each block is held
 against all documents, so a large set of items takes more passes and no more
@@ -43,7 +44,7 @@ def sketch_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
 
 
 class ItemIndex:
-    """Shingles of a block of items, with the sketch entries that lead to them."""
+    """Shingles of ``size`` words of a block of items, with the sketch entries that lead to them."""
 
     def __init__(self, ids: list, texts: list, percent: int, size: int):
         self.ids, self.percent, self.size = ids, percent, size
@@ -87,17 +88,29 @@ class ItemIndex:
                 yield row, item, shared
 
 
-def _scan(index, size: int, id_type: pa.DataType):
+def item_indexes(ids: list, texts: list, percent: int, size: int) -> list[ItemIndex]:
+    """One index for the items of at least ``size`` words, and one for each smaller number of words."""
+    bounds, raw = sh.text_buffers(pa.array(texts, pa.large_string()))
+    lengths = np.concatenate([np.diff(sh.word_hashes(bounds, raw, *block)[1]) for block in sh.blocks(bounds)])
+    out = []
+    for length in range(1, size + 1):
+        rows = np.flatnonzero(np.minimum(lengths, size) == length).tolist()
+        if rows:
+            out.append(ItemIndex([ids[i] for i in rows], [texts[i] for i in rows], percent, length))
+    return out
+
+
+def _scan(indexes, id_type: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = index.value
         for batch in batches:
             bounds, raw = sh.text_buffers(batch.column(1))
             rows_found, found = [], []
             for first, last in sh.blocks(bounds):
                 words, at = sh.word_hashes(bounds, raw, first, last)
-                for row, item, shared in items.search(*sh.shingle_hashes(words, at, size, short=False)):
-                    rows_found.append(first + row)
-                    found.append((items.ids[item], shared, int(items.sizes[item])))
+                for items in indexes.value:
+                    for row, item, shared in items.search(*sh.shingle_hashes(words, at, items.size, short=False)):
+                        rows_found.append(first + row)
+                        found.append((items.ids[item], shared, int(items.sizes[item])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows_found, pa.int64())),
                  pa.array([f[0] for f in found], id_type),
@@ -122,9 +135,11 @@ def leaked_items(
 
     Returns the two ids, ``shared_shingles``, ``item_shingles`` and their
     ratio ``containment``.  Words are runs of anything but ASCII white space, A
-    to Z in lower case.  Items with fewer than ``size`` words, empty or null,
-    match nothing, since such a short run of words is no evidence of a leak.
-    Repeated rows of either table give repeated rows.
+    to Z in lower case.  An item with fewer than ``size`` words is one shingle,
+    which a document holds if the same words stand in it one after the other.
+    Items without words, or null, match nothing.  Repeated rows of either table
+    give repeated rows.  Items pass through the driver in blocks of at most
+    ``INDEX_BYTES``, and each block is sent to all executors.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
@@ -135,8 +150,8 @@ def leaked_items(
     arrow_type = wanted.select("item").limit(0).toArrow().schema.field(0).type
 
     def against(ids: list, block: list) -> DataFrame:
-        index = spark.sparkContext.broadcast(ItemIndex(ids, block, percent, size))
-        return texts.mapInArrow(_scan(index, size, arrow_type), schema)
+        index = spark.sparkContext.broadcast(item_indexes(ids, block, percent, size))
+        return texts.mapInArrow(_scan(index, arrow_type), schema)
 
     found, ids, block, held = spark.createDataFrame([], schema), [], [], 0
     for row in wanted.toLocalIterator():

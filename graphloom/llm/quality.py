@@ -1,7 +1,7 @@
 """A text quality classifier on random-indexing word vectors.
 
 Every word has a fixed sparse random index vector.  A word's vector is the sum
-of the index vectors of the words around it in the training texts (random
+of the index vectors of the words around it in all documents (random
 indexing; Sahlgren, "An Introduction to Random Indexing").  A document is the
 pool of its word vectors.  A two-layer network on the pool gives a logit, and
 a temperature fitted on labelled rows that the network has not seen turns it
@@ -10,8 +10,8 @@ into a calibrated probability.
 Words are hashed into ``BUCKETS`` buckets, so the vectors take the same memory
 for any corpus.  A run of punctuation is a word of its own.
 
-Fitting takes at most ``max_labels`` labelled rows, chosen by a hash of their
-id.  Scoring covers every row and whole texts.
+The network takes at most ``max_labels`` labelled rows, chosen by a hash of
+their id.  Word vectors and scores cover every row and whole texts.
 """
 
 from __future__ import annotations
@@ -80,7 +80,28 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for word, near in ((left, right), (right, left)):
                     at = (word[:, None] * DIMS + places[near]).ravel()
                     total += np.bincount(at, signs[near].ravel(), BUCKETS * DIMS)
-    yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], names=["sums"])
+    sums = total.astype(np.int64).reshape(BUCKETS, DIMS)
+    used = np.flatnonzero(sums.any(axis=1))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(used), *(pa.array(sums[used, i]) for i in range(DIMS))], names=["bucket", *(f"d{i}" for i in range(DIMS))]
+    )
+
+
+def word_vectors(texts: DataFrame) -> np.ndarray:
+    """The vector of every bucket, from the contexts in a table of one text column.
+
+    Tasks send at most one row a bucket, and Spark adds them up.  The sums are
+    whole numbers, so they don't depend on how the texts are spread over tasks.
+    """
+    columns = [f"d{i}" for i in range(DIMS)]
+    parts = texts.mapInArrow(_contexts, "bucket long, " + ", ".join(f"{c} long" for c in columns))
+    sums = parts.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
+    vectors = np.zeros((BUCKETS, DIMS))
+    vectors[sums.column("bucket").to_numpy()] = np.column_stack([sums.column(c).to_numpy() for c in columns])
+    # Words without a context keep a vector of their own.
+    places, signs = index_vectors()
+    np.add.at(vectors, (np.arange(BUCKETS)[:, None], places), signs)
+    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-9)).astype(np.float32)
 
 
 def pool(words: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -101,7 +122,7 @@ def pool(words: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> np.ndarray
     return out
 
 
-def _pooled(vectors, label: bool):
+def _pooled(vectors):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bounds, raw = sh.text_buffers(batch.column(1))
@@ -171,7 +192,7 @@ def fit_quality(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     label_col: str = "quality", max_labels: int = MAX_LABELS,
 ) -> QualityModel:
-    """Fit on the documents that have a label of 0 or 1; others are left out.
+    """Fit word vectors on all documents and the network on those with a label of 0 or 1.
 
     Without both labels there is nothing to tell apart, and every document
     gets the same score: the share of label 1, or 1 without any label.
@@ -183,24 +204,15 @@ def fit_quality(
     if known.count() <= max_labels:
         chosen = known
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "id").select("label", "text").persist()
-    try:
-        parts = max(1, min(8, sample.rdd.getNumPartitions()))
-        sums = sample.select("text").coalesce(parts).mapInArrow(_contexts, "sums binary").toLocalIterator()
-        vectors = np.zeros((BUCKETS, DIMS))
-        for row in sums:
-            vectors += np.frombuffer(row["sums"], np.float32).reshape(BUCKETS, DIMS)
-        # Words without a context keep a vector of their own.
-        places, signs = index_vectors()
-        np.add.at(vectors, (np.arange(BUCKETS)[:, None], places), signs)
-        vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-9)).astype(np.float32)
-        shared = docs.sparkSession.sparkContext.broadcast(vectors)
-        rows = sample.mapInArrow(_pooled(shared, True), "label int, pool binary").orderBy("label", "pool").toArrow()
-    finally:
-        sample.unpersist()
-    y = np.array(rows.column("label").to_pylist(), np.float64)
+    sample = texts.join(F.broadcast(chosen), "id").select("label", "text")
+    vectors = word_vectors(texts.select("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(vectors)
+    rows = sample.mapInArrow(_pooled(shared), "label int, pool binary").toArrow()
+    # Sorted, so that the fit doesn't depend on the order in which rows arrive.
+    pairs = sorted(zip(rows.column("label").to_pylist(), rows.column("pool").to_pylist(), strict=True))
+    y = np.array([label for label, _ in pairs], np.float64)
     width = 2 * DIMS + 1
-    x = np.array([np.frombuffer(p, np.float32) for p in rows.column("pool").to_pylist()], np.float64).reshape(-1, width)
+    x = np.array([np.frombuffer(p, np.float32) for _, p in pairs], np.float64).reshape(-1, width)
     if len(set(y.tolist())) < 2:
         share = float(np.clip(y.mean() if len(y) else 1.0, 1e-6, 1 - 1e-6))
         flat = (np.zeros((width, 1)), np.zeros(1), np.zeros(1), float(np.log(share / (1 - share))))

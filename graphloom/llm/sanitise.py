@@ -11,6 +11,9 @@ of them can give it away even after it is masked, so the corpus says how much:
   "C-sanitized: a privacy model for document redaction and sanitization").
 * Few common texts may be chance, so the disclosure is multiplied by
   ``n_ew / (n_ew + DISCOUNT)``.
+* The words inside an e-mail address name its owner, so each is an entity too.  The
+  same word beside the address discloses it as far as the word is rare elsewhere.
+  That is no chance meeting, so one text is enough.
 
 Words that disclose more than ``generalise`` are replaced by a general term in
 every document, those above ``remove`` are removed.  Everything is Spark SQL.
@@ -41,8 +44,6 @@ _SPAN = "array<struct<start:int,stop:int,value:string>>"
 
 #: Texts added to the common ones of a word and an entity when their disclosure is discounted.
 DISCOUNT = 0.5
-#: Most disclosing terms or documents with such terms that are sent to all executors.
-BROADCAST_ROWS = 1 << 20
 
 
 def _quoted(pattern: str) -> str:
@@ -102,64 +103,67 @@ def base_spans(text: str = "text") -> Column:
 
 
 def _words(text: Column) -> Column:
-    """The distinct words of at least three letters or digits, in lower case."""
-    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+")), lambda w: F.length(w) > 2)
-
-
-def _small(table: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
+    """The distinct runs of letters and digits, in lower case."""
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+")), "")
 
 
 def _different(texts: DataFrame, scratch: Scratch) -> DataFrame:
     """One row of each text that isn't null.  Only texts with copies are moved."""
     rows = texts.where("text is not null").select("text", F.struct(F.xxhash64("text"), F.length("text")).alias("hash"))
-    copied, counted = scratch.write(
-        rows.groupBy("hash").agg(F.count("hash").alias("n")).where("n > 1").select("hash"), "copied", [F.count("hash").alias("n")]
-    )
-    copied = _small(copied, counted["n"])
+    copied, _ = scratch.write(rows.groupBy("hash").agg(F.count("hash").alias("n")).where("n > 1").select("hash"), "copied")
     return rows.join(copied, "hash", "left_anti").union(rows.join(copied, "hash", "left_semi").dropDuplicates(["hash"])).select("text")
 
 
-def disclosing_terms(texts: DataFrame, scratch: Scratch, generalise: float) -> tuple[DataFrame, int]:
-    """(id, terms) of the documents that hold a disclosing term, and their number.
+def _disclosure(together: Column, holders: Column, documents: Column, total: Column) -> Column:
+    return F.log(together * total / (holders * documents)) / F.log(F.greatest(total / holders, F.lit(2.0)))
+
+
+def disclosing_terms(texts: DataFrame, scratch: Scratch, generalise: float) -> DataFrame:
+    """(id, terms) of the documents that hold a disclosing term.
 
     ``terms`` is an array of (term, disclosure).
     """
     different = _different(texts, scratch)
     found = different.withColumn("found", base_spans()).where("size(found) > 0")
+    addresses = F.filter("found", lambda e: e["kind"] == "email")
     beside = found.select(
         F.array_distinct(F.transform("found", lambda e: F.concat_ws(":", e["kind"], F.lower(e["value"])))).alias("entities"),
+        _words(F.array_join(F.transform(addresses, lambda e: F.substring_index(e["value"], "@", 1)), " ")).alias("names"),
         _words(F.expr("aggregate(found, text, (rest, e) -> replace(rest, e.value, ' '))")).alias("terms"),
     )
     holders, _ = scratch.write(beside, "holders")
-    entities = holders.select(F.explode("entities").alias("entity"), "terms")
     discount = F.col("together") / (F.col("together") + DISCOUNT)
-    # Without the discount no disclosure is above 1.
-    pairs = (
-        entities.select("entity", F.explode("terms").alias("term"))
-        .groupBy("entity", "term").agg(F.count("term").alias("together")).where(discount >= generalise)
-        .join(entities.groupBy("entity").agg(F.count("entity").alias("holders")), "entity")
+    # Without the discount no disclosure is above 1, and no word meets an entity in
+    # more texts than the entity has.  Most entities drop out here.
+    recurring, _ = scratch.write(
+        holders.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("entity").alias("holders"))
+        .where(F.col("holders") / (F.col("holders") + DISCOUNT) >= generalise), "recurring"
+    )
+    company = (
+        holders.select(F.explode("entities").alias("entity"), "terms").join(recurring, "entity")
+        .select("entity", "holders", F.explode("terms").alias("term"))
+        .groupBy("entity", "holders", "term").agg(F.count("term").alias("together")).where(discount >= generalise)
+        .select("term", "together", "holders", discount.alias("weight"))
     )
-    pairs, _ = scratch.write(pairs, "pairs")
+    names = holders.select(F.explode("names").alias("term"), F.lit(0).alias("beside")).union(
+        holders.select(F.explode(F.array_intersect("names", "terms")), F.lit(1))
+    ).groupBy("term").agg(F.count_if(F.col("beside") == 1).alias("together"), F.count_if(F.col("beside") == 0).alias("holders"))
+    pairs, _ = scratch.write(company.union(names.where("together > 0").withColumn("weight", F.lit(1.0))), "pairs")
     words = texts.select("id", F.explode(_words(F.col("text"))).alias("term"))
     spread = different.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("term").alias("documents"))
     total = F.lit(float(max(different.count(), 2)))
-    disclosure = discount * F.log(F.col("together") * total / (F.col("holders") * F.col("documents"))) / F.log(
-        F.greatest(total / F.col("holders"), F.lit(2.0))
-    )
-    strong, counted = scratch.write(
+    disclosure = F.col("weight") * _disclosure(F.col("together"), F.col("holders"), F.col("documents"), total)
+    strong, _ = scratch.write(
         pairs.join(spread, "term").withColumn("disclosure", disclosure).where(F.col("disclosure") >= generalise)
-        .groupBy("term").agg(F.max("disclosure").alias("disclosure")),
-        "terms", [F.count("term").alias("n")],
+        .groupBy("term").agg(F.max("disclosure").alias("disclosure")), "terms",
     )
-    held = words.join(_small(strong, counted["n"]), "term")
-    by_document = held.groupBy("id").agg(
+    by_document = words.join(strong, "term").groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("term", "disclosure"))).alias("terms")
     )
-    out, rows = scratch.write(by_document, "documents", [F.count("terms").alias("n")])
-    for table in (holders, strong, pairs):
+    out, _ = scratch.write(by_document, "documents")
+    for table in (holders, recurring, strong, pairs):
         scratch.release(table)
-    return out, rows["n"]
+    return out
 
 
 def sanitised(
@@ -178,10 +182,10 @@ def sanitised(
     """
     scratch = Scratch(docs.sparkSession, "sanitise")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    terms, rows = disclosing_terms(texts, scratch, generalise)
+    terms = disclosing_terms(texts, scratch, generalise)
     terms = terms.select(F.col("id").alias("_term_id"), F.col("terms").alias("_terms"))
     joined = docs.drop("spans", "sanitised_text").withColumn("_text", F.col(text_col)).join(
-        _small(terms, rows), F.col(id_col) == F.col("_term_id"), "left"
+        terms, F.col(id_col) == F.col("_term_id"), "left"
     )
     pattern = (
         "concat('(?iu)(?<![\\\\p{L}\\\\p{N}])(?:', array_join(transform(_terms, t -> t.term), '|'), ')(?![\\\\p{L}\\\\p{N}])')"

@@ -50,9 +50,9 @@ def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-def shingles(text):
+def shingles(text, size=5):
     words = (text or "").encode().lower().split()
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
 def test_near_copies_match_all_pairs(docs, texts):
@@ -68,13 +68,15 @@ def test_near_copies_match_all_pairs(docs, texts):
 
 
 def test_leaked_items_match_all_pairs(spark, docs, texts):
-    items = [(1, " ".join(texts[len(ODD)].split()[2:40])), (2, "too short"), (3, None), (4, "never seen words in any of these documents")]
+    items = [(1, " ".join(texts[len(ODD)].split()[2:40])), (2, "too short"), (3, None), (4, "never seen words in any of these documents"),
+             (5, " ".join(texts[len(ODD)].split()[:3]).upper()), (6, "same"), (7, " ")]
     found = decontaminate.leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     want = set()
     for item, text in items:
-        wanted = shingles(text) if len((text or "").split()) >= 5 else set()
-        want |= {(i, item) for i, t in enumerate(texts) if wanted and 100 * len(wanted & shingles(t)) >= 80 * len(wanted)}
-    assert want and {(r["doc_id"], r["item_id"]) for r in found} == want
+        size = min(5, len((text or "").split()))
+        wanted = shingles(text, size)
+        want |= {(i, item) for i, t in enumerate(texts) if wanted and 100 * len(wanted & shingles(t, size)) >= 80 * len(wanted)}
+    assert {item for _, item in want} == {1, 5, 6} and {(r["doc_id"], r["item_id"]) for r in found} == want
 
 
 def test_fingerprints_recover_differing_paragraphs(spark):
@@ -121,6 +123,14 @@ def test_disclosing_words_count_anywhere_in_a_text(spark):
     assert [t.split()[:2] for t in got[:2]] == [["[WORD]", "once"], ["[WORD]", "twice"]] and got[2:] == texts[2:]
 
 
+def test_names_inside_an_address_disclose_it(spark):
+    # Made-up names and addresses: one is short, and one is a common word.
+    texts = ["Ask Li Vandermoor, li.vandermoor@example.com, or plain text.", "text about plain.text@example.com"]
+    texts += [f"plain text number {i}" for i in range(100)]
+    rows = sanitise.sanitised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["sanitised_text"] for r in rows] == ["Ask  , [EMAIL], or plain text.", "text about [EMAIL]", *texts[2:]]
+
+
 def test_copies_do_not_hide_disclosing_words(spark):
     # Made-up address and name: three texts, each copied 50 times.
     texts = [f"{w} Zanzibert wrote to jo@example.com" for w in ("once", "twice", "often")] * 50 + [f"plain text number {i}" for i in range(100)]
@@ -246,6 +256,15 @@ def test_quality_on_rows_held_out(spark, data_dir):
     assert np.mean([r["predicted"] == labels[r["doc_id"]] for r in rows]) >= 0.9
 
 
+def test_word_vectors_sum_over_all_rows(spark, texts):
+    rows = [(t,) for t in texts]
+    one, many = (quality.word_vectors(spark.createDataFrame(rows, "text string").repartition(n)) for n in (1, 7))
+    assert (one == many).all() and one.shape == (quality.BUCKETS, quality.DIMS)
+    # A word's vector depends on its neighbours in any document.
+    more = quality.word_vectors(spark.createDataFrame([*rows, ("river1 unseen neighbour",)], "text string"))
+    assert (one != more).any()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert similar_sets.similar_groups(none).count() == 0
