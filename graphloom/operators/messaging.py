@@ -16,9 +16,8 @@
 
 All three rules are Column expressions, so they run in generated JVM code.
 Each round is two equi-joins (active sources, then destinations), one
-aggregate and a left join into the state; the state is written to the
-checkpoint folder every round, observing the number of receivers in the same
-job.  When ``send`` never reads ``dst``, pass ``uses_dst=False`` to skip the
+aggregate and a join with the state.  Only the receivers are written to the
+checkpoint folder, and counted in the same job.  When ``send`` never reads ``dst``, pass ``uses_dst=False`` to skip the
 destination join.
 
 Vertices with very many edges are hot keys of these joins.  Their edges are
@@ -36,6 +35,7 @@ from pyspark.sql import functions as F
 from ..graph import Graph, GraphError
 from ..session import Scratch
 from .slicing import SlicedEdges, hot_keys, once_per_slice, slice_limit, with_slices
+from .versions import Versions
 
 
 def _edge_rows(edges: DataFrame, hot: DataFrame | None) -> DataFrame:
@@ -98,28 +98,22 @@ def pregel(graph: Graph, initial: Column, send: Column, merge: Callable[[Column]
     hot = hot_keys(stored, "dst", slice_limit(spark), scratch, "destinations") if uses_dst else None
     edges = SlicedEdges(_edge_rows(stored, hot), scratch, "edges", stored=stored)
     try:
-        state, _ = scratch.write(
-            graph.vertices.select("id", initial.alias("state"), F.lit(True).alias("active")),
-            "state",
-        )
+        state = Versions(scratch, ("id",), [F.max_by("state", "round").alias("state"), F.max("round").alias("round")])
+        start = graph.vertices.select("id", initial.alias("state"))
+        first = _merged(edges.join(_senders(start)), start, hot, send, merge, uses_dst)
+        # All rounds write the same type, that of a state after an update.
+        kind = start.join(first, "id").select(F.coalesce(update, "state").alias("state")).schema["state"].dataType
+        state.add(start.select("id", F.col("state").cast(kind), F.lit(0).alias("round")))
         rounds = 0
         while True:
             if max_iter is not None and rounds >= max_iter:
                 raise GraphError(f"messages are still sent after {max_iter} rounds")
-            sent = edges.join(_senders(state.where("active")))
-            msgs = _merged(sent, state, hot, send, merge, uses_dst)
-            nxt = state.select("id", "state").join(msgs, "id", "left").select(
-                "id",
-                F.when(F.col("msg").isNotNull(), update).otherwise(F.col("state")).alias("state"),
-                F.col("msg").isNotNull().alias("active"),
-            )
-            new_state, metrics = scratch.write(
-                nxt, "state", [F.sum(F.col("active").cast("long")).alias("receivers")]
-            )
-            scratch.release(state)
-            state = new_state
             rounds += 1
-            if not metrics["receivers"]:
-                return state.select("id", "state")
+            current = state.current().select("id", "state")
+            msgs = _merged(edges.join(_senders(state.latest)), current, hot, send, merge, uses_dst)
+            changed = current.join(msgs, "id").select("id", update.cast(kind).alias("state"), F.lit(rounds).alias("round"))
+            seen = state.add(changed)
+            if not seen["rows"]:
+                return state.current().select("id", "state")
     finally:
         edges.release()

@@ -15,10 +15,10 @@ origin); every join and aggregate then works on ``(keys, id)``.
 Plan per round: the frontier (changed rows only) is joined to the edges on
 ``src`` with a shuffled hash join that builds on the frontier, so the edge
 table, cached hash-partitioned by ``src``, never moves; candidates are
-reduced per ``(keys, dst)`` with map-side partial aggregation and merged into
-the state by one aggregate over the union of state and offers.  The state is written to the checkpoint
-folder each round, and the number of changed rows is observed in that same
-write, so no extra pass is needed to decide whether to stop.
+reduced per ``(keys, dst)`` with map-side partial aggregation and held against
+the state by one aggregate over the union of state and offers.  Only rows that
+changed are written to the checkpoint folder, and their number is observed in that
+same write, so no extra pass is needed to decide whether to stop.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from ..graph import GraphError
 from ..session import Scratch
 from .components import connected_components
 from .slicing import SlicedEdges
+from .versions import Versions
 
 
 def _better(best: str) -> tuple[Callable[..., Column], Callable[[Column, Column], Column]]:
@@ -42,12 +43,6 @@ def _better(best: str) -> tuple[Callable[..., Column], Callable[[Column, Column]
     raise GraphError(f"best must be 'min' or 'max', got {best!r}")
 
 
-def _edge_table(edges: DataFrame, scratch: Scratch) -> SlicedEdges:
-    """Edges written once and cached hash-partitioned by ``src``."""
-    stored, _ = scratch.write(edges, "edges")
-    return SlicedEdges(stored, scratch, "edges", stored=stored)
-
-
 def propagate(
     edges: DataFrame,
     seeds: DataFrame,
@@ -57,6 +52,7 @@ def propagate(
     max_rounds: int | None = None,
     scratch: Scratch | None = None,
     cycle_error: str | None = None,
+    cost: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Propagate values until nothing changes; returns ``(keys..., id, value)``.
 
@@ -71,33 +67,37 @@ def propagate(
     ``max_rounds`` bounds the loop.  When the bound is reached and values
     still change, an error is raised, with the message ``cycle_error`` if it is
     given (a shortest-path search uses this to report a negative cycle).
+    ``cost(value)`` names the sum of edge weights in a value, if it is one: no
+    way without a cycle costs less than all negative weights together, so the
+    error comes as soon as a cost falls below that sum.
     """
     spark = seeds.sparkSession
     agg, improves = _better(best)
     keys = tuple(keys)
     scratch = scratch or Scratch(spark, "propagate")
-    table = _edge_table(edges, scratch)
+    negative = [F.sum(F.least("weight", F.lit(0))).alias("least")] if cost else []
+    stored, weights = scratch.write(edges, "edges", negative)
+    table = SlicedEdges(stored, scratch, "edges", stored=stored)
+    state = Versions(scratch, (*keys, "id"), [agg("value").alias("value")])
+    lowest = [F.min(cost(F.col("value"))).alias("cost")] if cost else []
     try:
-        state, metrics = scratch.write(
-            seeds.select(*keys, "id", "value", F.lit(True).alias("changed")),
-            "state", [F.count(F.lit(1)).alias("changed")],
-        )
+        seen = state.add(seeds.select(*keys, "id", "value"), lowest)
         rounds = 0
-        while metrics["changed"]:
+        while seen["rows"]:
             if max_rounds is not None and rounds >= max_rounds:
                 raise GraphError(cycle_error or f"values still change after {max_rounds} rounds")
+            if cost and seen["cost"] is not None and seen["cost"] < (weights["least"] or 0):
+                raise GraphError(cycle_error or "a cycle lowers costs forever")
             rounds += 1
-            frontier = state.where("changed").select(
-                *keys, F.col("id").alias("src"), F.col("value").alias("_v")
-            )
+            frontier = state.latest.select(*keys, F.col("id").alias("src"), F.col("value").alias("_v"))
             offers = table.join(frontier).select(
                 *keys, F.col("dst").alias("id"), candidate(F.col("_v")).alias("_c")
             ).where(F.col("_c").isNotNull())
-            # Merge offers into the state with one aggregate over their
-            # union (offers are partially reduced before the shuffle), rather
-            # than a join that would shuffle both sides separately.
-            vtype = state.schema["value"].dataType
-            kept = state.select(
+            # Offers meet the state in one aggregate over their union (offers are
+            # partially reduced before the shuffle), rather than in a join that
+            # would shuffle both sides separately.
+            vtype = state.latest.schema["value"].dataType
+            kept = state.rows().select(
                 *keys, "id", F.col("value").alias("_old"), F.lit(None).cast(vtype).alias("_c")
             )
             offered = offers.select(
@@ -109,19 +109,10 @@ def propagate(
             gain = F.col("_c").isNotNull() & (
                 F.col("_old").isNull() | improves(F.col("_c"), F.col("_old"))
             )
-            nxt = merged.select(
-                *keys, "id",
-                F.when(gain, F.col("_c")).otherwise(F.col("_old")).alias("value"),
-                gain.alias("changed"),
-            )
-            new_state, metrics = scratch.write(
-                nxt, "state", [F.sum(F.col("changed").cast("long")).alias("changed")]
-            )
-            scratch.release(state)
-            state = new_state
-        return state.select(*keys, "id", "value")
+            seen = state.add(merged.where(gain).select(*keys, "id", F.col("_c").alias("value")), lowest)
+        return state.current().select(*keys, "id", "value")
     finally:
-        # The result is read from the last state table, which stays.
+        # The result is read from the state tables, which stay.
         table.release()
 
 

@@ -144,10 +144,16 @@ class Scratch:
         else:
             df.write.mode("overwrite").parquet(target)
             metrics = {}
-        table = self.spark.read.parquet(target)
+        # With the schema given, Spark needs no job to read it from the files.
+        table = self.spark.read.schema(df.schema).parquet(target)
         self._paths[id(table)] = target
         return table, metrics
 
+    def together(self, tables: list[DataFrame]) -> DataFrame:
+        """The rows of several tables returned by :meth:`write`, read by one scan."""
+        paths = [self._paths[id(table)] for table in tables]
+        return self.spark.read.schema(tables[0].schema).parquet(*paths)
+
     def release(self, df: DataFrame | None) -> None:
         """Remove the files behind a table returned by :meth:`write`."""
         if df is None:
