@@ -115,6 +115,15 @@ def test_vectors_tell_groups_apart(spark):
     assert wins > 0.75 * len(held), wins
 
 
+def test_vectors_of_crowded_vertices(spark):
+    """A vertex whose neighbours are shared out among tasks gets the same vector, of any size."""
+    edges = spark.range(200).select(F.when(F.col("id") < 90, 0).otherwise(F.col("id") % 7).alias("src"), (F.col("id") % 100).alias("dst"))
+    g = Graph(spark.range(100), edges)
+    plain, spread = (dict(map(tuple, vectors.link_vectors(g, 70, crowd=n).collect())) for n in (1000, 10))
+    assert plain.keys() == spread.keys() == set(range(100))
+    assert all(abs(x - y) < 1e-5 for i in plain for x, y in zip(plain[i], spread[i], strict=True))
+
+
 def _graph(spark, ids, edges):
     return Graph(spark.createDataFrame([(i,) for i in ids], "id long"), spark.createDataFrame(edges, "src long, dst long, weight long"))
 
