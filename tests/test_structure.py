@@ -177,3 +177,23 @@ def test_pairs_through_a_hub_are_spread(spark):
     g = Graph(spark.range(40), spark.range(39).select(F.lit(0).cast("long").alias("src"), (F.col("id") + 1).alias("dst")))
     plain, spread = (neighbours.similar_by_inlinks(g, 3, limit).collect() for limit in (1 << 24, 10))
     assert len(plain) == 39 * 3 and sorted(plain) == sorted(spread)
+
+
+def test_closeness_needs_sketches_only_outside_the_core(spark, monkeypatch):
+    """300 vertices that reach each other, and a chain of three that leads to them."""
+    rng = random.Random(2)
+    links = {(v, (v + 1) % 300) for v in range(300)} | {(v, rng.randrange(300)) for v in range(300) for _ in range(4)}
+    links = {e for e in links if e[0] != e[1]} | {(300, 301), (301, 302), (302, 0)}
+    sketched = []
+    plain = closeness._from_sketches
+
+    def watched(vertices, *rest):
+        sketched.extend(r["id"] for r in vertices.collect())
+        return plain(vertices, *rest)
+
+    monkeypatch.setattr(closeness, "_from_sketches", watched)
+    found = dict(closeness.harmonic_closeness(Graph(spark.range(303), spark.createDataFrame(sorted(links), "src long, dst long"))).collect())
+    want = structure.closeness(range(303), links)
+    assert len(sketched) == 3 and set(found) == set(want)
+    assert (found[300], found[301]) == (0, 1) and abs(found[302] - 1.5) < 0.01
+    assert all(abs(found[v] - want[v]) <= 0.1 * want[v] for v in range(300))
