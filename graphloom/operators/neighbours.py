@@ -18,6 +18,10 @@ from .numbering import Numbered
 
 # Pairs that one task may build for one meeting vertex.
 GRID_PAIRS = 1 << 24
+# Pairs that one task counts on average.
+TASK_PAIRS = 1 << 22
+# Targets in one list, on average at most.
+LISTED = 1 << 10
 
 
 def pairs_through(left: DataFrame, right: DataFrame, scratch: Scratch, limit: int = GRID_PAIRS) -> DataFrame:
@@ -56,20 +60,28 @@ def similar_by_inlinks(graph: Graph, k: int = 10, limit: int = GRID_PAIRS) -> Da
     ``shared`` counts the vertices that link to both, and ``similarity`` is
     their share of those that link to at least one of them.  Repeated edges
     count once and self-loops never.  Ties are ordered by ``related_id``.
+
+    Each link carries the list of its source's targets to its own target, which so
+    gets all that are linked beside it and counts them where they arrive.  Pairs of
+    vertices never move as rows.
     """
     scratch = Scratch(graph.vertices.sparkSession, "similar")
     numbered = Numbered(graph, scratch)
     links, _ = scratch.write(numbered.links(), "links")
-    targets = links.select(F.col("src").alias("via"), F.col("dst").alias("a"))
-    met = pairs_through(targets, targets.withColumnRenamed("a", "c"), scratch, limit).where("a < c")
-    shared = met.groupBy("a", "c").agg(F.count(F.lit(1)).alias("shared"))
-    size = links.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
-    sized = shared.join(size.select(F.col("dst").alias("a"), F.col("n").alias("na")), "a").join(
-        size.select(F.col("dst").alias("c"), F.col("n").alias("nc")), "c")
-    scored, _ = scratch.write(sized.select("a", "c", "shared", (F.col("shared") / (F.col("na") + F.col("nc") - F.col("shared"))).alias("similarity")), "scored")
-    both = scored.select(F.col("a").alias("id"), F.col("c").alias("related_id"), "shared", "similarity").union(
-        scored.select("c", "a", "shared", "similarity"))
-    best = best_per_vertex(both, "id", [F.desc("similarity"), F.asc("related_id")], k)
+    size = links.groupBy("dst").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    targets, _ = scratch.write(links.join(size, "dst").select(F.col("src").alias("via"), F.struct(F.col("dst").alias("id"), "n").alias("a")), "targets")
+    fans = targets.groupBy("via").agg(F.count(F.lit(1)).alias("fan"))
+    pairs = fans.agg(F.sum(F.col("fan").cast("double") * F.col("fan"))).first()[0] or 0.0
+    # Long lists are cut, so that no row grows with a hub.
+    part = F.pmod(F.xxhash64("a.id"), F.ceil(F.col("fan") / LISTED))
+    lists = targets.join(fans, "via").groupBy("via", part.alias("part")).agg(F.collect_list("a").alias("all")).select(
+        "via", F.struct(F.transform("all", lambda x: x["id"]).alias("ids"), F.transform("all", lambda x: x["n"]).alias("ns")).alias("c"))
+    parts = max(int(scratch.spark.conf.get("spark.sql.shuffle.partitions")), int(pairs / TASK_PAIRS) + 1)
+    met = pairs_through(targets, lists, scratch, limit).select("a.id", "a.n", "c.ids", "c.ns").repartition(parts, "id")
+    beside = met.select("id", "n", F.inline(F.arrays_zip("ids", "ns")).alias("related_id", "m")).where("id <> related_id")
+    shared = beside.groupBy("id", "n", "related_id", "m").agg(F.count(F.lit(1)).alias("shared"))
+    scored = shared.select("id", "related_id", "shared", (F.col("shared") / (F.col("n") + F.col("m") - F.col("shared"))).alias("similarity"))
+    best = best_per_vertex(scored, "id", [F.desc("similarity"), F.asc("related_id")], k)
     return numbered.named(best, "id", "related_id").select("id", "position", "related_id", "shared", "similarity")
 
 

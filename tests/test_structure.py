@@ -197,3 +197,19 @@ def test_closeness_needs_sketches_only_outside_the_core(spark, monkeypatch):
     assert len(sketched) == 3 and set(found) == set(want)
     assert (found[300], found[301]) == (0, 1) and abs(found[302] - 1.5) < 0.01
     assert all(abs(found[v] - want[v]) <= 0.1 * want[v] for v in range(300))
+
+
+def test_similar_vertices_meet_in_lists(spark, monkeypatch):
+    """A source with 40 targets gives one list, not a row for each pair of them."""
+    given = []
+    plain = neighbours.pairs_through
+
+    def watched(left, right, *rest):
+        given.append(right.count())
+        return plain(left, right, *rest)
+
+    monkeypatch.setattr(neighbours, "pairs_through", watched)
+    g = Graph(spark.range(42), spark.createDataFrame([(s, d) for s in (0, 1) for d in range(2, 42)], "src long, dst long"))
+    rows = neighbours.similar_by_inlinks(g, 2).collect()
+    assert given == [2] and len(rows) == 80
+    assert {(r["shared"], r["similarity"]) for r in rows} == {(2, 1.0)}
