@@ -264,3 +264,9 @@ def test_components_of_a_long_chain(spark):
     edges = ids.where(f"id < {n - 1}").select((F.col("id") + 1).alias("src"), F.col("id").alias("dst"))
     parts = propagation.weak_components(ids, edges)
     assert parts.where("component = 0").count() == n
+
+
+def test_link_graph_summary_reads_links_once(spark, data_dir):
+    """The counts of links are taken in one pass, so the row itself joins nothing."""
+    row = link_graph.link_graph_summary(spark, f"{data_dir}/odd")
+    assert "Join" not in row._jdf.queryExecution().optimizedPlan().toString()
