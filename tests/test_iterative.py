@@ -270,3 +270,16 @@ def test_link_graph_summary_reads_links_once(spark, data_dir):
     """The counts of links are taken in one pass, so the row itself joins nothing."""
     row = link_graph.link_graph_summary(spark, f"{data_dir}/odd")
     assert "Join" not in row._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_parts_are_joined_by_numbers(spark, data_dir, monkeypatch):
+    kinds = []
+    plain = propagation.weak_components
+
+    def watched(vertices, edges):
+        kinds.extend(dict(edges.select("src", "dst").dtypes).values())
+        return plain(vertices, edges)
+
+    monkeypatch.setattr(propagation, "weak_components", watched)
+    assert link_graph.pagerank_top_by_component(spark, f"{data_dir}/odd", max_iter=1).count()
+    assert kinds == ["bigint", "bigint"]
