@@ -38,3 +38,19 @@ def test_set_aside_lines_and_edges_are_delivered(spark, data_dir, tmp_path):
     edges = spark.read.parquet(str(tmp_path / "edges"))
     assert edges.columns == ["src", "dst", "relationship"]
     assert edges.count() == spark.read.parquet(f"{folder}/member_links.parquet").count()
+
+
+def test_text_files_are_ranked_by_number(spark, tmp_path, monkeypatch):
+    (tmp_path / "articles").write_text("a\tA\nb\tB\n")
+    (tmp_path / "links").write_text("a\tb\na\tb\nb\tmissing\n")
+    kinds = []
+    plain = link_graph.ranking.pagerank_scores
+
+    def watched(graph, *rest):
+        kinds.extend(dict(graph.edges.select("src", "dst").dtypes).values())
+        return plain(graph, *rest)
+
+    monkeypatch.setattr(link_graph.ranking, "pagerank_scores", watched)
+    rows = link_graph.rank_text_files(spark, f"{tmp_path}/articles", f"{tmp_path}/links", max_iter=1).collect()
+    assert {(r["id"], r["title"], r["in_degree"], r["out_degree"]) for r in rows} == {("a", "A", 0, 2), ("b", "B", 2, 0)}
+    assert kinds == ["bigint", "bigint"]
