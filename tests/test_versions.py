@@ -33,3 +33,20 @@ def test_a_negative_cycle_ends_the_search(spark):
     seeds = spark.createDataFrame([(1, 0)], "id long, value long")
     with pytest.raises(GraphError, match="cycle"):
         propagate(edges, seeds, lambda v: v + F.col("weight"), cost=lambda v: v)
+
+
+def test_propagated_values_stay_in_place(spark, monkeypatch):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(6)], "src long, dst long")
+    seeds = spark.createDataFrame([(0, 0)], "id long, value int")
+    plans, persist = [], type(edges).persist
+
+    def seen(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return persist(df, *args)
+
+    monkeypatch.setattr(type(edges), "persist", seen)
+    found = propagate(edges, seeds, lambda v: v + 1)
+    assert sorted(map(tuple, found.collect())) == [(i, i) for i in range(7)]
+    rounds = [plan.split("Union")[0] for plan in plans if "Union" in plan]
+    # The first round brings the values into place; the ones after it move only offers.
+    assert len(rounds) > 2 and not any("Exchange" in above for above in rounds[1:3])
