@@ -45,6 +45,9 @@ _SPAN = "array<struct<start:int,stop:int,value:string>>"
 #: Texts added to the common ones of a word and an entity when their disclosure is discounted.
 DISCOUNT = 0.5
 
+#: Bits for each document with terms in the bitmap of their ids, and bits of one row of it.
+_BITS, _BITMAP = 8, 1 << 15
+
 
 def _quoted(pattern: str) -> str:
     return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -166,6 +169,28 @@ def disclosing_terms(texts: DataFrame, scratch: Scratch, generalise: float) -> D
     return out
 
 
+def _with_terms(docs: DataFrame, id_col: str, terms: DataFrame, scratch: Scratch) -> DataFrame:
+    """``docs`` with the terms of each, null where it has none.
+
+    ``terms`` grows with the documents, so the join may move rows with their texts.
+    A bitmap of hashed ids tells nearly all documents without terms, which stay in place.
+    """
+    bits = F.lit(_BITS * max(terms.count(), 1))
+
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), bits)
+
+    marks, _ = scratch.write(
+        terms.select(place("_term_id").alias("_place")).groupBy(F.expr(f"_place div {_BITMAP}").alias("_part"))
+        .agg(F.bitmap_construct_agg(F.col("_place") % _BITMAP).alias("_marks")), "marks")
+    known = docs.withColumn("_place", place(id_col)).withColumn("_part", F.expr(f"_place div {_BITMAP}")).join(F.broadcast(marks), "_part", "left")
+    byte = F.conv(F.hex(F.expr(f"substring(_marks, cast(_place % {_BITMAP} div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (F.col("_place") % 8).cast("int")) == 1, F.lit(False))
+    some, none = (known.where(rows).select(*docs.columns) for rows in (marked, ~marked))
+    joined = some.join(terms, F.col(id_col) == F.col("_term_id"), "left")
+    return joined.unionByName(none, allowMissingColumns=True)
+
+
 def sanitised(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     generalise: float = 0.7, remove: float = 0.95,
@@ -184,9 +209,7 @@ def sanitised(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     terms = disclosing_terms(texts, scratch, generalise)
     terms = terms.select(F.col("id").alias("_term_id"), F.col("terms").alias("_terms"))
-    joined = docs.drop("spans", "sanitised_text").withColumn("_text", F.col(text_col)).join(
-        terms, F.col(id_col) == F.col("_term_id"), "left"
-    )
+    joined = _with_terms(docs.drop("spans", "sanitised_text").withColumn("_text", F.col(text_col)), id_col, terms, scratch)
     pattern = (
         "concat('(?iu)(?<![\\\\p{L}\\\\p{N}])(?:', array_join(transform(_terms, t -> t.term), '|'), ')(?![\\\\p{L}\\\\p{N}])')"
     )

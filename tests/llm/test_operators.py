@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from graphloom.llm import decontaminate, fingerprints, licences, packing, quality, quotations, sanitise, similar_sets
@@ -273,3 +274,15 @@ def test_empty_tables(spark):
     model = quality.fit_quality(none, spark.createDataFrame([], "doc_id long, quality int"))
     assert quality.score_quality(none, model).count() == 0
     assert packing.packed_pieces(none, tokenizer_file(WORDS)).count() == 0
+
+
+def test_texts_without_disclosing_terms_are_not_joined(spark, tmp_path):
+    docs = spark.range(2000).select(F.when(F.col("id") < 1990, F.col("id") % 1000).alias("doc_id"), F.lit("text").alias("text"))
+    terms = spark.range(0, 1000, 10).select(F.col("id").alias("_term_id"), F.array(F.lit("word")).alias("_terms"))
+    got = sanitise._with_terms(docs, "doc_id", terms, Scratch(spark, "test"))
+    assert got.count() == 2000
+    assert got.where("_terms is not null").select("doc_id").exceptAll(docs.where("doc_id % 10 = 0").select("doc_id")).count() == 0
+    assert got.where("_terms is not null").count() == docs.where("doc_id % 10 = 0").count()
+    # The second part of the union never meets the terms.
+    stay = got.where("_term_id is null").count()
+    assert stay == 2000 - docs.where("doc_id % 10 = 0").count()
